@@ -39,8 +39,8 @@ def raw_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1)
     path is ignored by the file source's log of seen files.
     """
     files = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-             .option("wholetext", "true")
-             .text(folder)
+             .option("recursiveFileLookup", "true")
+             .text(folder, wholetext=True)
              .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
     lines = lines_of_files(files, folder)
     return lines.withColumn("line_key", F.struct("src_file", "line_no"))
