@@ -120,20 +120,27 @@ def segment_fastest(reports: DataFrame, segment: int = DEFAULT_SEGMENT,
 
 
 def segment_speed_outputs(means: DataFrame, outputs=("avg", "fastest")) -> DataFrame:
-    """Both segment results from one table of vehicle means, tagged by ``output``."""
-    parts = []
-    if "avg" in outputs:
-        parts.append(means.select(F.lit("avg").alias("output"), "window_start", "vid",
-                                  "xway", "avg_speed"))
-    if "fastest" in outputs:
-        parts.append(fastest(means).select(F.lit("fastest").alias("output"), "window_start",
-                                           "vid", "xway", "avg_speed"))
-    if not parts:
+    """Both segment results from one table of vehicle means, tagged by ``output``.
+
+    With both outputs on, one window over each highway and hour marks its
+    fastest vehicle (same tie rule as :func:`fastest`) and every vehicle row
+    is emitted as ``avg``, plus once more as ``fastest`` when marked.  The
+    means are computed once, so the input is scanned once.
+    """
+    outputs = tuple(outputs)
+    if not outputs:
         raise ValueError("at least one output must be switched on")
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    columns = ["window_start", "vid", "xway", "avg_speed"]
+    if outputs == ("avg",):
+        return means.select(F.lit("avg").alias("output"), *columns)
+    if outputs == ("fastest",):
+        return fastest(means).select(F.lit("fastest").alias("output"), *columns)
+    order = Window.partitionBy("window_start", "xway").orderBy(
+        F.col("avg_speed").desc(), F.col("first_time"), F.col("vid"))
+    flagged = means.withColumn("_top", F.row_number().over(order) == 1)
+    tags = F.when(F.col("_top"), F.array(F.lit("avg"), F.lit("fastest"))) \
+        .otherwise(F.array(F.lit("avg")))
+    return flagged.select(F.explode(tags).alias("output"), *columns)
 
 
 def segment_speeds_two_outputs(reports: DataFrame, segment: int = DEFAULT_SEGMENT,
