@@ -63,7 +63,9 @@ class WindowedStreamJob:
         self.prepare = prepare
         self.finish = finish
         self.order = order
-        self._state_schema: T.StructType | None = None
+        # (batch id, watermark) of the last batch this object completed; after a
+        # restart it is rebuilt from the progress table.
+        self._last_done: tuple[int, int | None] | None = None
 
     # ---------------------------------------------------------------- paths
     @property
@@ -86,6 +88,8 @@ class WindowedStreamJob:
     # ------------------------------------------------------------ versions
     def _previous(self, batch_id: int) -> tuple[str | None, int | None]:
         """(state part, watermark) of the latest batch before ``batch_id``."""
+        if self._last_done is not None and self._last_done[0] == batch_id - 1:
+            return _part(self._last_done[0]), self._last_done[1]
         try:
             progress = self.spark.read.parquet(f"{self.root}/progress")
         except AnalysisException:
@@ -156,6 +160,7 @@ class WindowedStreamJob:
             (self.spark.createDataFrame([(batch_id, new_wm)],
                                         "batch_id bigint, watermark_s bigint")
              .write.mode("overwrite").parquet(self._progress_path(part)))
+            self._last_done = (batch_id, new_wm)
         finally:
             rows.unpersist()
 
