@@ -10,8 +10,15 @@ input grows.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
+
+# Functions of this module run in Python workers; ship them by value so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def label_regions(minutes: np.ndarray, segs: np.ndarray) -> np.ndarray:
@@ -52,14 +59,21 @@ def label_regions(minutes: np.ndarray, segs: np.ndarray) -> np.ndarray:
 def regions_of_group(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
     """applyInPandas body: one row per connected region of a group's cells."""
     xway, direction = key
-    roots = label_regions(cells["minute"].to_numpy(), cells["seg"].to_numpy())
-    cells = cells.assign(region=roots)
-    out = []
-    for _, part in cells.groupby("region", sort=False):
-        anchor = part.sort_values(["minute", "seg"]).iloc[0]
-        out.append((xway, direction, int(anchor["minute"]), int(anchor["seg"]), len(part),
-                    int(part["minute"].min()), int(part["minute"].max()),
-                    int(part["seg"].min()), int(part["seg"].max()), int(part["n"].sum())))
-    return pd.DataFrame(out, columns=["xway", "dir", "anchor_minute", "anchor_seg", "n_cells",
-                                      "first_minute", "last_minute", "min_seg", "max_seg",
-                                      "n_reports"])
+    cells = cells.sort_values(["minute", "seg"], kind="stable")
+    cells = cells.assign(region=label_regions(cells["minute"].to_numpy(),
+                                              cells["seg"].to_numpy()))
+    by_region = cells.groupby("region", sort=False)
+    # Rows are sorted by (minute, seg), so a region's first row is its anchor.
+    out = pd.DataFrame({
+        "anchor_minute": by_region["minute"].first(),
+        "anchor_seg": by_region["seg"].first(),
+        "n_cells": by_region.size(),
+        "first_minute": by_region["minute"].min(),
+        "last_minute": by_region["minute"].max(),
+        "min_seg": by_region["seg"].min(),
+        "max_seg": by_region["seg"].max(),
+        "n_reports": by_region["n"].sum(),
+    }).reset_index(drop=True)
+    out.insert(0, "dir", direction)
+    out.insert(0, "xway", xway)
+    return out

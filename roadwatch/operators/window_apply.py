@@ -9,13 +9,20 @@ key's reports of one window, so choose keys whose windows fit in memory.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark import cloudpickle
 
 from roadwatch.operators.windowed import with_window
 
+# Functions of this module run in Python workers; ship them by value so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def window_apply(df: DataFrame, keys: Sequence[str], window_s: int,
                  fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
