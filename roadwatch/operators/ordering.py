@@ -28,7 +28,9 @@ MAX_RANGES = 20000
 
 def _range_bounds(df: DataFrame, order: str, n_ranges: int) -> list[float]:
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    bounds = df.approxQuantile(order, probs, 0.001 / n_ranges) if probs else []
+    # Bounds only balance the ranges, so a quarter of a range's share is
+    # precise enough and keeps the sketch small however many ranges there are.
+    bounds = df.approxQuantile(order, probs, 0.25 / n_ranges) if probs else []
     return sorted(set(b for b in bounds if b is not None))
 
 
