@@ -101,3 +101,35 @@ def test_laws(spark, small_dir):
     lane4 = lanes.where("lane = 4").select("window_start", "first_time", "xway", "lane",
                                            "n_reports")
     assert lane4.exceptAll(exit_rows).count() == 0 and exit_rows.exceptAll(lane4).count() == 0
+
+
+def test_empty_segment_range_gives_no_rows(spark):
+    assert traffic.speeding_vehicles(golden_reports(spark), start_seg=60, end_seg=45).count() == 0
+
+
+def test_window_length_must_be_positive(spark):
+    with pytest.raises(ValueError):
+        traffic.speeding_vehicles(golden_reports(spark), window_s=0)
+
+
+def test_identical_rows_across_hours_are_kept(spark):
+    rows = [(0, 10, 3, 50, 0, 1, 0, 47, 0), (1, 3610, 3, 50, 0, 1, 0, 47, 0)]
+    df = spark.createDataFrame(rows, golden_reports(spark).schema)
+    assert _lines(traffic.segment_avg_speeds(df), traffic.SEGMENT_CSV_COLUMNS) == \
+        ["3,0,50", "3,0,50"]
+
+
+def test_segment_outputs_can_be_switched_off(spark):
+    reports = golden_reports(spark)
+    only_avg = traffic.segment_speeds_two_outputs(reports, outputs=("avg",))
+    assert {r.output for r in only_avg.collect()} == {"avg"}
+    only_top = traffic.segment_speeds_two_outputs(reports, outputs=("fastest",))
+    assert only_top.count() == len(GOLDEN_SEGMENT_FASTEST)
+
+
+def test_write_segment_outputs(spark, tmp_path):
+    means = traffic.segment_vehicle_means(golden_reports(spark))
+    traffic.write_segment_outputs(means, str(tmp_path / "avg"), str(tmp_path / "top"))
+    top = sorted(r.value for r in spark.read.text(str(tmp_path / "top")).collect())
+    avg = sorted(r.value for r in spark.read.text(str(tmp_path / "avg")).collect())
+    assert top == sorted(GOLDEN_SEGMENT_FASTEST) and avg == sorted(GOLDEN_SEGMENT_AVG)
