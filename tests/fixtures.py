@@ -1,9 +1,10 @@
 """Small hand-made inputs with hand-traced expected results."""
 
 # Fourteen position reports (time, vid, speed, xway, lane, dir, seg, pos) in
-# delivery order.  They straddle window edges (29/30, 3599/3600), put segment
-# 44, 45, 60 and 61 around the speeding range, repeat vehicle 1 on two
-# highways and give vehicle 2 a mean of 45.5, which truncates to 45.
+# delivery order, made up for the tests.  They straddle window edges (29/30,
+# 3599/3600), put segments 44, 45, 60 and 61 around the speeding range,
+# repeat vehicle 1 on two highways and give vehicle 2 a mean of 45.5, which
+# truncates to 45.
 GOLDEN_LINES = """\
 0,1,50,0,1,0,45,237600
 0,2,45,0,4,0,47,248160
@@ -28,6 +29,7 @@ GOLDEN_SEGMENT_AVG = ["2,0,45", "7,0,90", "1,1,70", "1,0,46", "3,0,90", "2,0,30"
 GOLDEN_SEGMENT_FASTEST = ["7,0,90", "1,1,70", "2,0,30", "9,1,0"]
 
 # Lines for the exit-lane job, which needs fields 0, 3 and 4: (line, accepted).
+# Made up for the tests; most are deliberately malformed.
 EXIT_LANE_INGEST_CASES = [
     ("1,2,3,0,4", True),             # nothing after the last needed field is required
     ("1,2,3,0,4,0,47,5,6", True),    # extra fields are ignored

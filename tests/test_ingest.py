@@ -28,19 +28,21 @@ def test_exit_lane_ingest_case(spark, line, accepted):
 
 
 def test_unicode_digits_by_value(spark):
-    # Full-width and mathematical digits are decimal digits.
+    # A made-up line: full-width and mathematical digits are decimal digits.
     parsed = rl.parse_lines(lines_frame(spark, ["１２,𝟎,+５,0,4,0,４７"])).first()
     assert (parsed.time_s, parsed.vid, parsed.speed, parsed.seg) == (12, 0, 5, 47)
 
 
 def test_reasons(spark):
+    # Made-up lines, malformed on purpose.
     lines = ["1,2,3,4,5,6,", "1,2,,4,5,6,7", "a,b,c,d,e,f,g", "1,2,3,4,5,6,7,junk", ""]
     got = [r.reason for r in rl.parse_lines(lines_frame(spark, lines)).orderBy("line_id").collect()]
     assert got == ["too_few_fields", "bad_field_2", "bad_field_0", None, "too_few_fields"]
 
 
 def test_strict_fails_on_line_a_filter_would_drop(spark):
-    # The bad line is not in the exit lane, but its highway field is parsed first.
+    # Made-up lines: the bad one is not in the exit lane, but its highway
+    # field is parsed first.
     lines = lines_frame(spark, ["1,2,3,0,4", "2,2,3,x,1"])
     with pytest.raises(rl.MalformedLineError) as err:
         ingest.exit_lane_counts_from_lines(lines, strict=True).collect()
@@ -48,6 +50,7 @@ def test_strict_fails_on_line_a_filter_would_drop(spark):
 
 
 def test_strict_ignores_unneeded_fields(spark):
+    # Made-up lines whose unneeded fields are malformed.
     lines = lines_frame(spark, ["1,x,y,0,4", "2,x,y,0,4,z"])
     out = ingest.exit_lane_counts_from_lines(lines, strict=True).collect()
     assert [(r.first_time, r.n_reports) for r in out] == [(1, 2)]
@@ -96,7 +99,7 @@ def test_file_jobs_write_csv(spark, tmp_path):
     ingest.run_segment_job(spark, str(folder), str(tmp_path / "avg"), str(tmp_path / "top"), 47)
     assert sorted(r.value for r in spark.read.text(str(tmp_path / "top")).collect()) == \
         ["1,1,70", "2,0,45"]
-    (folder / "b.csv").write_text("header\n")
+    (folder / "b.csv").write_text("header\n")  # a made-up malformed file
     with pytest.raises(rl.MalformedLineError):
         ingest.run_exit_lane_job(spark, str(folder), out)
     # Earlier output is untouched when the strict job fails.
