@@ -22,7 +22,10 @@ def small_dir(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     # A copy of the tables with nulls, repeated rows and repeated keys.
-    return os.path.join(data_root, "odd")
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd copy of the tables")
+    return path
 
 
 @pytest.fixture(scope="session")
