@@ -1,8 +1,9 @@
 """Toxic passages and a calibrated score per document, learned from labels.
 
-Words get log-odds between toxic and clean documents, shrunk by a Dirichlet
-prior that follows the corpus (Monroe et al., 2008) and by their own standard
-error.  All other words cost a little.  A linear scan then finds every
+Words and word beginnings (insults have many endings) get log-odds between
+toxic and clean documents, shrunk by a Dirichlet prior that follows the corpus
+(Monroe et al., 2008) and by their own standard error.  All other words cost a
+little.  A linear scan then finds every
 maximal-scoring passage of a text (Ruzzo and Tompa, 1999).  Extreme-value
 statistics (Karlin and Altschul, 1990) tell how often a clean text of that length would
 hold such a passage by chance; the evidence of the significant ones is
@@ -23,15 +24,36 @@ from roadwatch.llm.common import read_table
 from roadwatch.session import cut_lineage
 
 TRAINING_ROWS = 20_000
-MODEL_WORDS = 20_000
-PRIOR_WORDS = 1000.0
+MODEL_TOKENS = 20_000
+PRIOR_SHARE = 0.01
 STANDARD_ERRORS = 2.5
+STEM_LETTERS = (4, 6)
+KNOWN_WORDS = 1_000_000
 MAX_CHANCE = 0.05
 THRESHOLD = 0.5
 WORD = r"[^\W\d_]+"
 SCORES = "score double, passages array<struct<start:int,stop:int,score:double>>"
 
 
+def word_forms(word: str) -> list[str]:
+    """The tokens that a word counts for: itself and its beginnings."""
+    return [word, *(word[:n] + "*" for n in STEM_LETTERS if len(word) >= n)]
+
+
+class WordScores(dict):
+    """Scores by word, each looked up by its best token once and then kept."""
+
+    def __init__(self, tokens: dict[str, float]):
+        super().__init__()
+        self.tokens = tokens
+
+    def __missing__(self, word: str) -> float:
+        score = max(self.tokens.get(form, 0.0) for form in word_forms(word))
+        if len(self) < KNOWN_WORDS:
+            self[word] = score
+        return score
+
+
 def maximal_passages(hits: list[tuple[int, float]], cost: float) -> list[tuple[int, int, float]]:
     """All maximal-scoring passages ``(first word, last word, score)``.
 
@@ -58,18 +80,21 @@ def maximal_passages(hits: list[tuple[int, float]], cost: float) -> list[tuple[i
 
 @dataclass
 class ToxicityModel:
-    """Word scores, the chance model of clean text and the calibration."""
+    """Token scores, the chance model of clean text and the calibration."""
 
-    words: dict[str, float] = field(default_factory=dict)
+    tokens: dict[str, float] = field(default_factory=dict)
     cost: float = 0.01
     decay: float = 1.0
     rate: float = 1.0
     calibration: tuple[float, ...] = (-20.0, 0.0, 0.0)
 
+    def __post_init__(self):
+        self.words = WordScores(self.tokens)
+
     def passages(self, text: str) -> tuple[list[tuple[int, int, float]], int]:
         """Maximal passages of a text and its number of words."""
         words = re.findall(WORD, text.lower())
-        scores = map(self.words.get, words)
+        scores = map(self.words.__getitem__, words)
         return maximal_passages([(i, s) for i, s in enumerate(scores) if s], self.cost), len(words)
 
     def significant(self, text: str) -> list[tuple[int, int, float]]:
@@ -127,37 +152,42 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             words = [re.findall(WORD, text.lower()) for text in frame["text"]]
-            frame["twin"] = [min((xxhash.xxh64_intdigest(" ".join(w[i:i + 4])) >> 1
-                                  for i in range(max(1, len(w) - 3)))) for w in words]
-            frame["words"] = [sorted(set(w)) for w in words]
+            hashes = [[xxhash.xxh64_intdigest(" ".join(w[i:i + 4])) >> 1
+                       for i in range(max(1, len(w) - 3))] for w in words]
+            frame["least"], frame["most"] = list(map(min, hashes)), list(map(max, hashes))
+            frame["tokens"] = [sorted({form for word in w for form in word_forms(word)})
+                               for w in words]
             yield frame
 
     # The labels are bounded by ``rows``, so every task can hold them.
-    examples = cut_lineage(
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-        .join(F.broadcast(chosen), "doc_id")
-        .mapInPandas(split, "doc_id bigint, text string, toxic int, twin bigint, words array<string>")
-        .groupBy("twin").agg(F.min_by(F.struct("text", "toxic", "words"),
-                                      F.struct("doc_id", "text", "toxic")).alias("row"))
-        .select("row.*"))
-    counts = (examples.select("toxic", F.explode("words").alias("word")).groupBy("word")
+    examples = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+                .join(F.broadcast(chosen), "doc_id")
+                .mapInPandas(split, "doc_id bigint, text string, toxic int, least bigint, "
+                                    "most bigint, tokens array<string>"))
+    for shingle in ("least", "most"):  # near copies mostly share one of these
+        examples = (examples.groupBy(shingle)
+                    .agg(F.min_by(F.struct(*examples.columns), F.struct("doc_id", "text", "toxic"))
+                         .alias("row")).select("row.*"))
+    examples = cut_lineage(examples.select("text", "toxic", "tokens"))
+    counts = (examples.select("toxic", F.explode("tokens").alias("token")).groupBy("token")
               .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")))
     totals = counts.agg(F.sum("t"), F.sum("c")).first()
     if not totals[0] or not totals[1]:
         return ToxicityModel()
     t, c, n_t, n_c = F.col("t"), F.col("c"), *map(float, totals)
-    prior = (t + c) * (PRIOR_WORDS / (n_t + n_c))
-    odds = F.log((t + prior) / (n_t + PRIOR_WORDS - t - prior)) \
-        - F.log((c + prior) / (n_c + PRIOR_WORDS - c - prior))
+    prior, all_prior = (t + c) * PRIOR_SHARE, (n_t + n_c) * PRIOR_SHARE
+    odds = F.log((t + prior) / (n_t + all_prior - t - prior)) \
+        - F.log((c + prior) / (n_c + all_prior - c - prior))
     error = F.sqrt(1 / (t + prior) + 1 / (c + prior))
-    best = (counts.select("word", "t", "c", (odds - STANDARD_ERRORS * error).alias("score"))
-            .where("score > 0").orderBy(F.desc("score"), "word").limit(MODEL_WORDS).collect())
+    best = (counts.select("token", "t", "c", (odds - STANDARD_ERRORS * error).alias("score"))
+            .where("score > 0").orderBy(F.desc("score"), "token").limit(MODEL_TOKENS).collect())
     if not best:
         return ToxicityModel()
     scores = np.array([r.score for r in best])
     clean = np.array([r.c + 0.5 for r in best]) / (n_c + 1)
-    cost = max(1e-3, float(-np.log1p(-min(0.5, sum(r.t for r in best) / n_t)) + np.log1p(-clean.sum())))
-    model = ToxicityModel({r.word: r.score for r in best}, cost, _decay(scores, clean, cost))
+    cost = max(1e-3, float(np.log1p(-min(0.5, clean.sum()))
+                           - np.log1p(-min(0.5, sum(r.t for r in best) / n_t))))
+    model = ToxicityModel({r.token: r.score for r in best}, cost, _decay(scores, clean, cost))
 
     def rate(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
