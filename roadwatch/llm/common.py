@@ -32,23 +32,28 @@ def id_and_text(docs: DataFrame) -> DataFrame:
                        F.coalesce("text", F.lit("")).alias("text"))
 
 
-def sorted_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
-    """The rows of each key, from frames that arrive sorted by it.
+def sorted_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[dict[str, np.ndarray]]:
+    """The columns of each key's rows, from frames that arrive sorted by it.
 
     Holds one group at a time, whatever the size of the partition.
     """
-    held: list[pd.DataFrame] = []
-    last = None
+    held: list[dict[str, np.ndarray]] = []
     for frame in frames:
         if not len(frame):
             continue
-        keys = frame[key].to_numpy()
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+        columns = {name: frame[name].to_numpy() for name in frame}
+        keys = columns[key]
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
         for start, end in zip(cuts, cuts[1:]):
-            if held and keys[start] != last:
-                yield held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)
+            if held and (start or keys[0] != held[-1][key][0]):
+                yield _joined(held)
                 held = []
-            held.append(frame.iloc[start:end])
-            last = keys[start]
+            held.append({name: column[start:end] for name, column in columns.items()})
     if held:
-        yield held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)
+        yield _joined(held)
+
+
+def _joined(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    if len(parts) == 1:
+        return parts[0]
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}

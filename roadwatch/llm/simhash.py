@@ -26,6 +26,8 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
+FILED_ROWS = 2_000_000
+LINKS_AT_ONCE = 10_000
 
 
 def text_fingerprint(text: str, shingle_words: int) -> int:
@@ -63,7 +65,7 @@ def deletion_masks(max_bits: int, count: int) -> list[int]:
     segments, one of them differs by a bit at most.  More segments allow
     longer keys (all but ``max_bits - 1`` segments together differ by a bit at
     most), which very many fingerprints need to keep chance meetings rare;
-    ``count`` fingerprints get keys of about as many values, up to 8 segments.
+    ``count`` fingerprints get keys of 8 times as many values, up to 8 segments.
     """
     for segments in range(max_bits // 2 + 1, 9):
         edges = [64 * i // segments for i in range(segments + 1)]
@@ -73,7 +75,7 @@ def deletion_masks(max_bits: int, count: int) -> list[int]:
             bits = [b for s in chosen for b in range(edges[s], edges[s + 1])]
             whole = sum(1 << b for b in bits)
             masks += [whole & ~(1 << b) for b in bits]
-        if 1 << min(m.bit_count() for m in masks) >= count:
+        if 1 << min(m.bit_count() for m in masks) >= 8 * count:
             break
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
@@ -84,6 +86,10 @@ def _hang_together(values: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarr
     Grows a group from a seed and compares only with values not reached yet,
     so a dense group costs few passes however large it is.
     """
+    if len(values) == 2:  # nearly all keys that are shared by chance
+        if 0 < int(np.bitwise_count(values[0] ^ values[1])) <= max_bits:
+            yield values[:1], values[1]
+        return
     left = np.unique(values)
     while len(left) > 1:
         seed, left = left[0], left[1:]
@@ -108,8 +114,9 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS,
     a task of their own.
     """
     fingerprints = fingerprints.toDF("f")
-    masks = deletion_masks(max_bits, fingerprints.count())
-    filed = (fingerprints.select("f", F.posexplode(F.array(*map(F.lit, masks))))
+    count = fingerprints.count()
+    masks = deletion_masks(max_bits, count)
+    filed = (fingerprints.repartition(1 + count * len(masks) // FILED_ROWS).select("f", F.posexplode(F.array(*map(F.lit, masks))))
              .select("f", F.xxhash64("pos", F.col("col").bitwiseAND(F.col("f"))).alias("key")))
     shared = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / bucket_rows).cast("int")
@@ -124,8 +131,8 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS,
     def link(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: list[tuple[np.ndarray, int]] = []
         for rows in sorted_groups(frames, "block"):
-            found.extend(_hang_together(rows["f"].to_numpy(), max_bits))
-            if sum(len(group) for group, _ in found[-1:]) > 10_000 or len(found) > 10_000:
+            found.extend(_hang_together(rows["f"], max_bits))
+            if len(found) >= LINKS_AT_ONCE:
                 yield _as_links(found)
                 found = []
         yield _as_links(found)
