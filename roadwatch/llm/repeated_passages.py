@@ -18,6 +18,7 @@ Texts are handled once however many copies there are; copies count.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ from roadwatch.llm.common import read_table, sorted_groups, text_key
 WINDOW_WORDS = 35
 MINIMISER_WORDS = 5
 BUCKET_RUNS = 5000
+RANGES_AT_ONCE = 10_000
 
 
 def window_runs(words: list[bytes], window: int,
@@ -57,41 +59,39 @@ def window_runs(words: list[bytes], window: int,
     return first, stop, least[first].view(np.int64), np.add.reduceat(moves.astype(np.int64), first)
 
 
-def _repeated_ranges(runs: pd.DataFrame, window: int) -> pd.DataFrame:
+def _repeated_ranges(runs: dict[str, np.ndarray], window: int) -> Iterator[tuple[str, int, int]]:
     """Word ranges that repeated windows cover, among the runs of one minimiser."""
+    copies = runs["copies"]
+    if len(copies) == 1 and copies[0] == 1 and runs["words"][0].count(b" ") < window:
+        return  # one window, once
     windows, owners = [], []
     for i, packed in enumerate(runs["words"]):
-        words = packed.split(b" ")
-        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        starts = np.concatenate(([0], ends[:-1]))[:len(words) - window + 1].tolist()
-        windows += map(packed.__getitem__, map(slice, starts, (ends[window - 1:] - 1).tolist()))
+        ends = list(accumulate(map(len, packed.split(b" ")), lambda end, n: end + 1 + n))
+        starts = [0, *(end + 1 for end in ends[:len(ends) - window])]
+        windows += [packed[a:b] for a, b in zip(starts, ends[window - 1:])]
         owners += [(i, at) for at in range(len(starts))]
-    copies, first = runs["copies"].to_numpy(), runs["first"].to_numpy()
     order = sorted(range(len(windows)), key=windows.__getitem__)
-    marked, at = [], 0
-    while at < len(order):
-        end = at + 1
-        while end < len(order) and windows[order[end]] == windows[order[at]]:
-            end += 1
-        if end - at > 1 or copies[owners[order[at]][0]] > 1:
-            marked += [owners[o] for o in order[at:end]]
-        at = end
-    return _joined_ranges(runs["text_key"].to_numpy(), first, marked, window)
-
-
-def _joined_ranges(keys: np.ndarray, first: np.ndarray, marked: list[tuple[int, int]],
-                   window: int) -> pd.DataFrame:
-    """One range for each stretch of neighbouring marked windows of a run."""
-    marked.sort()
-    out = []
-    for run, at in marked:
-        if out and out[-1][0] == run and out[-1][2] >= at:
-            out[-1][2] = at + window
-        else:
-            out.append([run, at, at + window])
-    return pd.DataFrame({"text_key": [keys[r] for r, _, _ in out],
-                         "first": [int(first[r] + a) for r, a, _ in out],
-                         "stop": [int(first[r] + b) for r, _, b in out]})
+    marked, last = set(), None
+    for at in order:
+        if last is not None and windows[at] == windows[last]:
+            marked |= {owners[at], owners[last]}
+        elif copies[owners[at][0]] > 1:
+            marked.add(owners[at])
+        last = at
+    start = before = None
+    for run, at in sorted(marked):  # neighbouring windows make one range
+        if before is None or run != before[0] or at > before[1] + window:
+            if before is not None:
+                yield _range(runs, before[0], start, before[1] + window)
+            start = at
+        before = run, at
+    if before is not None:
+        yield _range(runs, before[0], start, before[1] + window)
+
+
+def _range(runs: dict[str, np.ndarray], run: int, start: int, stop: int) -> tuple[str, int, int]:
+    first = int(runs["first"][run])
+    return runs["text_key"][run], first + start, first + stop
 
 
 def repeated_ranges(texts: DataFrame, window: int = WINDOW_WORDS, gram: int = MINIMISER_WORDS,
@@ -136,10 +136,13 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW_WORDS, gram: int = MI
                                               "spread", "words"])
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in sorted_groups(frames, "minimiser"):
-            found = _repeated_ranges(group, window)
-            if len(found):
-                yield found
+        found, columns = [], ["text_key", "first", "stop"]
+        for runs in sorted_groups(frames, "minimiser"):
+            found.extend(_repeated_ranges(runs, window))
+            if len(found) >= RANGES_AT_ONCE:
+                yield pd.DataFrame(found, columns=columns)
+                found = []
+        yield pd.DataFrame(found, columns=columns)
 
     schema = ("text_key string, copies bigint, first int, minimiser bigint, spread boolean, "
               "words binary")
