@@ -11,6 +11,7 @@ calibrated to a probability.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -155,22 +156,29 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
             hashes = [[xxhash.xxh64_intdigest(" ".join(w[i:i + 4])) >> 1
                        for i in range(max(1, len(w) - 3))] for w in words]
             frame["least"], frame["most"] = list(map(min, hashes)), list(map(max, hashes))
-            frame["tokens"] = [sorted({form for word in w for form in word_forms(word)})
-                               for w in words]
             yield frame
 
+    def tokens(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [{form for word in set(re.findall(WORD, text.lower())) for form in word_forms(word)}
+                     for text in frame["text"]]
+            toxic, clean = (Counter(token for own, label in zip(found, frame["toxic"])
+                                    if label == wanted for token in own) for wanted in (1, 0))
+            every = list(toxic.keys() | clean.keys())
+            yield pd.DataFrame({"token": every, "t": [toxic[x] for x in every],
+                                "c": [clean[x] for x in every]})
+
     # The labels are bounded by ``rows``, so every task can hold them.
     examples = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                 .join(F.broadcast(chosen), "doc_id")
-                .mapInPandas(split, "doc_id bigint, text string, toxic int, least bigint, "
-                                    "most bigint, tokens array<string>"))
+                .mapInPandas(split, "doc_id bigint, text string, toxic int, least bigint, most bigint"))
     for shingle in ("least", "most"):  # near copies mostly share one of these
         examples = (examples.groupBy(shingle)
                     .agg(F.min_by(F.struct(*examples.columns), F.struct("doc_id", "text", "toxic"))
                          .alias("row")).select("row.*"))
-    examples = cut_lineage(examples.select("text", "toxic", "tokens"))
-    counts = (examples.select("toxic", F.explode("tokens").alias("token")).groupBy("token")
-              .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")))
+    examples = cut_lineage(examples.select("text", "toxic"))
+    counts = (examples.mapInPandas(tokens, "token string, t bigint, c bigint").groupBy("token")
+              .agg(F.sum("t").alias("t"), F.sum("c").alias("c")))
     totals = counts.agg(F.sum("t"), F.sum("c")).first()
     if not totals[0] or not totals[1]:
         return ToxicityModel()
@@ -199,7 +207,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
                 "scores": [[s for _, _, s in f] for f, _ in found]})
 
     # At most about ``rows`` rows of a few numbers.
-    rated = examples.select("text", "toxic").mapInPandas(
+    rated = examples.mapInPandas(
         rate, "toxic int, n_words int, chance double, passages int, scores array<double>").toPandas()
     untouched = rated[rated["toxic"] == 0]
     expected = (untouched["n_words"].sum() + 1) * np.exp(-model.decay * scores.min())
