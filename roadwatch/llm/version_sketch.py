@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CELLS = 24
-GROWTH = 4
-PASSAGE_WORDS = 4
+PASSAGE_WORDS = 8
 SENTENCE = re.compile(r"(?<=[.!?\n])\s+")
 
 
@@ -87,11 +86,14 @@ def differing_digests(difference: np.ndarray) -> np.ndarray | None:
 def n_differing(ours: np.ndarray, theirs: np.ndarray, cells: int = CELLS) -> int:
     """How many digests two versions do not share, by tables grown to fit."""
     while True:
-        found = differing_digests(sketch(ours, cells) - sketch(theirs, cells))
+        difference = sketch(ours, cells) - sketch(theirs, cells)
+        found = differing_digests(difference)
         if found is not None:
             return len(found)
-        # At least the difference in number has to fit.
-        cells = max(cells * GROWTH, 3 * (abs(len(ours) - len(theirs)) // 2))
+        # Each digest left puts 1 or -1 in three cells, so the squares of the
+        # numbers tell how many there are; twice as many cells hold them.
+        numbers = difference[0].view(np.int64).astype(float)
+        cells = max(2 * cells, 3 * int((numbers ** 2).sum() * 2 / 9))
 
 
 def likeness(ours: np.ndarray, theirs: np.ndarray, cells: int = CELLS) -> float:
