@@ -26,7 +26,8 @@ AXIS_BITS = 10
 TIE_BITS = 20
 HASHED_TOKENS = 1 << 16
 RANGE_DOCUMENTS = 5000
-SAMPLE_DOCUMENTS = 20_000
+RANGE_SAMPLE = 30
+SAMPLE_DOCUMENTS = 50_000
 PIECES = ("doc_id string, start bigint, length bigint, ids binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
 
@@ -106,7 +107,8 @@ def pack_documents(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS
     ``ids`` (unsigned little-endian 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset`` in the sequence.  A null or repeated ``doc_id`` is carried
     along.  The ranges' bounds come from a sample of about
-    ``SAMPLE_DOCUMENTS`` documents and decide only how evenly tasks are loaded.
+    ``RANGE_SAMPLE`` documents a range, at most ``SAMPLE_DOCUMENTS``, and decide only
+    how evenly tasks are loaded.
     Equal documents are told apart by a hash of ``doc_id``, so a large group of
     copies spreads over several ranges.
     """
@@ -126,8 +128,9 @@ def pack_documents(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS
     ranges = max(1, total // range_documents)
     bounds = np.array([], np.int64)
     if ranges > 1:
-        sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / total), 7).mapInPandas(tokenize, schema)
-        places = np.sort([row.place for row in sample.select("place").collect()])
+        wanted = min(SAMPLE_DOCUMENTS, RANGE_SAMPLE * ranges)
+        sample = texts.sample(min(1.0, wanted / total), 7).mapInPandas(tokenize, schema)
+        places = np.sort([0, *(row.place for row in sample.select("place").collect())])
         bounds = places[np.arange(1, ranges) * len(places) // ranges]
 
     def deal(places: pd.Series) -> pd.Series:

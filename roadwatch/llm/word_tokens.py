@@ -1,8 +1,10 @@
 """Token ids of whole texts by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import sys
 from collections.abc import Callable
 from pathlib import Path
+from types import ModuleType
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -21,12 +23,15 @@ def word_encoder(definition: str, known_words: int = KNOWN_WORDS) -> Callable[[l
 
     ``definition`` is the JSON of a tokenizer that drops white space, so the ids
     of a text are those of its words in turn.  Each different word is
-    encoded once and remembered, up to ``known_words`` of them at a time.
+    encoded once in a process and remembered, up to about ``known_words`` at a time.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    known: dict[bytes, bytes] = {}
+    # Spark reuses a Python worker for many tasks, so what one has learned serves
+    # the next.  This module travels by value; a module of its own keeps the words.
+    kept = sys.modules.setdefault("_known_words", ModuleType("_known_words"))
+    known: dict[bytes, bytes] = vars(kept).setdefault(str(hash(definition)), {})
 
     def encode(texts: list[str]) -> list[bytes]:
         split = [text.encode().split() for text in texts]
