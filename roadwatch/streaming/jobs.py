@@ -119,22 +119,15 @@ def exit_lane_line_stream_job(spark: SparkSession, root: str, rejects_path: str,
                               window_s: int = HOUR) -> WindowedStreamJob:
     """Exit-lane counts over raw lines: each batch's bad lines go to
     ``rejects_path`` (keyed by batch, so retries add no copies)."""
-    job = exit_lane_stream_job(spark, root, lane, window_s, order="line_key")
-    inner_prepare = job.prepare
+    def prepare(lines: DataFrame) -> DataFrame:
+        parsed = rl.parse_lines(lines, rl.EXIT_LANE_FIELDS)
+        return (parsed.where(F.col("reason").isNull() & (F.col("lane") == lane))
+                .select("line_key", "time_s", "xway"))
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        parsed = rl.parse_lines(batch, rl.EXIT_LANE_FIELDS)
-        return inner_prepare(parsed.where(F.col("reason").isNull()))
-
-    original_process = job.process
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        (rl.parse_lines(batch, rl.EXIT_LANE_FIELDS)
-         .where(F.col("reason").isNotNull())
+    def quarantine(lines: DataFrame, part: str) -> None:
+        (rl.parse_lines(lines, rl.EXIT_LANE_FIELDS).where(F.col("reason").isNotNull())
          .select("src_file", "line_no", "line", "reason")
-         .write.mode("overwrite").parquet(f"{rejects_path}/part=b{batch_id:012d}"))
-        original_process(batch, batch_id)
+         .write.mode("overwrite").parquet(f"{rejects_path}/part={part}"))
 
-    job.prepare = prepare
-    job.process = process
-    return job
+    return WindowedStreamJob(spark, root, window_s, ["xway"], prepare, _exit_lane_finish(lane),
+                             order="line_key", inspect=quarantine)

@@ -1,26 +1,17 @@
 """Tumbling-window aggregation over a stream, with a side output for late rows.
 
-Spark's own watermark drops late rows silently, but these jobs must write the
-rows they drop.  So each micro-batch (``foreachBatch``) runs a few small
-DataFrame jobs over a versioned state of *open windows* kept as Parquet
-below the job's folder:
-
-1. ``watermark`` is the largest event time of the filtered rows of all
-   earlier batches.  A row is late when its window end is at or before it;
-   late rows go to the side output, the others are kept.  (Within one batch
-   nothing is late, so the stream drops a subset of the rows that a watermark
-   advanced after every row would drop.)
-2. Kept rows are aggregated into mergeable partials per window and key (the
-   first delivered row, the row count, the speed sum) and merged into the
-   open-window state of the previous batch.
-3. Windows whose end is at or before the new watermark are closed: their
-   final rows are appended to the sinks; the rest is the new state.
-
-Every file a batch writes is keyed by its batch id and replaced when the batch
-runs again, so a batch retried after a failure or a restart adds no copies,
-and state version ``N`` is derived only from version ``N - 1``: output is
-exactly once.  The state holds only open windows, so it stays small.
-At end of input :meth:`WindowedStreamJob.flush` closes every open window.
+Spark's watermark and state store do the windowing: a streaming aggregation in
+append mode emits each window once, when the largest event time of earlier
+batches has reached its end, and ignores rows of closed windows.  What a batch
+closes is finished as a small batch job and written under its batch id, so a
+batch that runs again after a failure replaces its own output.
+
+Spark drops late rows without a trace, but these jobs must write them.  A second
+query over the same input therefore writes the rows whose window had closed by the
+same rule; all it remembers is the largest event time of each batch.
+
+At end of input a marker row moves the watermark past the last open window.  The
+marker is never counted, and later input cannot open these windows again.
 """
 
 from __future__ import annotations
@@ -29,12 +20,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from roadwatch.functions.timewin import window_start
 
-FLUSH_PART = "flush"
+PROGRESS_SCHEMA = "batch_id bigint, max_time bigint"
 
 
 def _part(batch_id: int) -> str:
@@ -42,18 +31,19 @@ def _part(batch_id: int) -> str:
 
 
 class WindowedStreamJob:
-    """One windowed aggregation stream with its sinks, side output and state.
+    """One windowed aggregation stream with its sinks and side output.
 
-    ``prepare`` filters and types the rows of a batch; ``keys`` are the
-    grouping keys besides the window; ``finish`` turns closed partials
+    ``prepare`` filters and types the rows of the input; ``keys`` are the
+    grouping keys besides the window; ``finish`` turns closed windows
     (``window_start``, keys, ``first``, ``n``, ``speed_sum``) into named
-    outputs.  Everything lives below ``root``.
+    outputs; ``inspect``, if given, sees every raw batch of the side query with
+    its part name.  Everything lives below ``root``.
     """
 
     def __init__(self, spark: SparkSession, root: str, window_s: int, keys: Sequence[str],
                  prepare: Callable[[DataFrame], DataFrame],
-                 finish: Callable[[DataFrame], dict[str, DataFrame]],
-                 order: str = "seq"):
+                 finish: Callable[[DataFrame], dict[str, DataFrame]], order: str = "seq",
+                 inspect: Callable[[DataFrame, str], None] | None = None):
         if window_s <= 0:
             raise ValueError("window_s must be positive")
         self.spark = spark
@@ -63,15 +53,9 @@ class WindowedStreamJob:
         self.prepare = prepare
         self.finish = finish
         self.order = order
-        # (batch id, watermark) of the last batch this object completed; after a
-        # restart it is rebuilt from the progress table.
-        self._last_done: tuple[int, int | None] | None = None
+        self.inspect = inspect
 
     # ---------------------------------------------------------------- paths
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
     @property
     def late_path(self) -> str:
         return f"{self.root}/late"
@@ -79,99 +63,64 @@ class WindowedStreamJob:
     def sink_path(self, name: str) -> str:
         return f"{self.root}/sink/{name}"
 
-    def _state_path(self, part: str) -> str:
-        return f"{self.root}/state/part={part}"
-
-    def _progress_path(self, part: str) -> str:
-        return f"{self.root}/progress/part={part}"
-
-    # ------------------------------------------------------------ versions
-    def _previous(self, batch_id: int) -> tuple[str | None, int | None]:
-        """(state part, watermark) of the latest batch before ``batch_id``."""
-        if self._last_done is not None and self._last_done[0] == batch_id - 1:
-            return _part(self._last_done[0]), self._last_done[1]
+    # -------------------------------------------------------- main query
+    def _with_markers(self, stream: DataFrame) -> DataFrame:
+        """``stream`` and the markers, which have nothing but a time."""
+        path = f"{self.root}/markers"
+        self.spark.createDataFrame([], "time_s bigint").write.mode("append").parquet(path)
+        markers = self.spark.readStream.schema("time_s bigint").parquet(path)
+        return stream.unionByName(markers, allowMissingColumns=True)
+
+    def _windows(self, stream: DataFrame) -> DataFrame:
+        rows = self._with_markers(self.prepare(stream))
+        event_time = F.col("event_time")
+        # The filter names the event time, so it stays behind the watermark,
+        # which has to see the markers.
+        counted = F.when(event_time.isNotNull(), F.col(self.order).isNotNull())
+        speed_sum = F.sum(F.col("speed").cast("bigint")) if "speed" in rows.columns \
+            else F.first(F.lit(None).cast("bigint"))
+        return (rows.withColumn("event_time", F.timestamp_seconds("time_s"))
+                .withWatermark("event_time", "0 seconds").where(counted)
+                .groupBy(F.window("event_time", f"{self.window_s} seconds"), *self.keys)
+                .agg(F.min(F.struct(F.col(self.order).alias("o"), F.col("time_s").alias("t")))
+                     .alias("first"),
+                     F.count(F.lit(1)).alias("n"), speed_sum.alias("speed_sum"))
+                .select(F.unix_seconds("window.start").alias("window_start"), *self.keys,
+                        "first", "n", "speed_sum"))
+
+    def emit(self, closed: DataFrame, batch_id: int) -> None:
+        """Write the outputs of the windows that a batch has closed."""
+        closed = closed.persist()
         try:
-            progress = self.spark.read.parquet(f"{self.root}/progress")
-        except AnalysisException:
-            return None, None
-        row = (progress.where(F.col("batch_id") < batch_id)
-               .orderBy(F.col("batch_id").desc()).limit(1).collect())
-        if not row:
-            return None, None
-        return _part(row[0]["batch_id"]), row[0]["watermark_s"]
-
-    def _read_state(self, part: str | None, schema: T.StructType) -> DataFrame:
-        if part is None:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self._state_path(part))
-
-    # ------------------------------------------------------------- partials
-    def _partials(self, rows: DataFrame) -> DataFrame:
-        aggs = [F.min(F.struct(F.col(self.order).alias("o"), F.col("time_s").alias("t")))
-                .alias("first"),
-                F.count(F.lit(1)).alias("n")]
-        if "speed" in rows.columns:
-            aggs.append(F.sum(F.col("speed").cast("bigint")).alias("speed_sum"))
-        else:
-            aggs.append(F.lit(None).cast("bigint").alias("speed_sum"))
-        return rows.groupBy("window_start", *self.keys).agg(*aggs)
-
-    def _merge(self, state: DataFrame, partials: DataFrame) -> DataFrame:
-        return (state.unionByName(partials)
-                .groupBy("window_start", *self.keys)
-                .agg(F.min("first").alias("first"), F.sum("n").alias("n"),
-                     F.sum("speed_sum").alias("speed_sum")))
-
-    def _write_outputs(self, closed: DataFrame, part: str) -> None:
-        for name, df in self.finish(closed).items():
-            df.write.mode("overwrite").parquet(f"{self.sink_path(name)}/part={part}")
-
-    # -------------------------------------------------------------- a batch
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch (the ``foreachBatch`` callback)."""
-        rows = self.prepare(batch).withColumn("window_start",
-                                              window_start("time_s", self.window_s))
-        rows = rows.persist()
+            for name, df in self.finish(closed).items():
+                df.write.mode("overwrite").parquet(f"{self.sink_path(name)}/part={_part(batch_id)}")
+        finally:
+            closed.unpersist()
+
+    # -------------------------------------------------------- side query
+    def _progress(self) -> DataFrame:
+        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self.root}/progress")
+
+    def _watermark(self, before: int) -> int | None:
+        """The largest event time of all batches before ``before``."""
+        return self._progress().where(F.col("batch_id") < before).agg(F.max("max_time")).first()[0]
+
+    def set_aside(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the late rows of a batch, each with the watermark it met."""
+        watermark = self._watermark(batch_id)
+        start = window_start("time_s", self.window_s)
+        late = F.lit(False) if watermark is None else start + self.window_s <= F.lit(watermark)
+        rows = batch.where(F.col("time_s").isNotNull()).persist()
         try:
-            prev_part, watermark = self._previous(batch_id)
-            end = F.col("window_start") + F.lit(self.window_s)
-            if watermark is None:
-                late_flag = F.lit(False)
-            else:
-                late_flag = end <= F.lit(watermark)
-            part = _part(batch_id)
-            (rows.where(late_flag)
+            (rows.where(F.col(self.order).isNotNull()).withColumn("window_start", start).where(late)
              .withColumn("watermark_s", F.lit(watermark).cast("bigint"))
-             .write.mode("overwrite").parquet(f"{self.late_path}/part={part}"))
-            partials = self._partials(rows.where(~late_flag))
-            merged = self._merge(self._read_state(prev_part, partials.schema), partials)
-            batch_max = rows.agg(F.max("time_s")).first()[0]
-            new_wm = max(v for v in (watermark, batch_max) if v is not None) \
-                if (watermark is not None or batch_max is not None) else None
-            merged = merged.persist()
-            if new_wm is None:
-                closing = F.lit(False)
-            else:
-                closing = end <= F.lit(new_wm)
-            self._write_outputs(merged.where(closing), part)
-            merged.where(~closing).write.mode("overwrite").parquet(self._state_path(part))
-            merged.unpersist()
-            # The progress row is written last: it marks the batch complete.
-            (self.spark.createDataFrame([(batch_id, new_wm)],
-                                        "batch_id bigint, watermark_s bigint")
-             .write.mode("overwrite").parquet(self._progress_path(part)))
-            self._last_done = (batch_id, new_wm)
+             .write.mode("overwrite").parquet(f"{self.late_path}/part={_part(batch_id)}"))
+            (rows.agg(F.lit(batch_id).cast("bigint").alias("batch_id"),
+                      F.max("time_s").alias("max_time"))
+             .write.mode("overwrite").parquet(f"{self.root}/progress/part={_part(batch_id)}"))
         finally:
             rows.unpersist()
 
-    def flush(self) -> None:
-        """End of input: close every window still open."""
-        prev_part, _ = self._previous(1 << 62)
-        if prev_part is None:
-            return
-        state = self.spark.read.parquet(self._state_path(prev_part))
-        self._write_outputs(state, FLUSH_PART)
-
     # --------------------------------------------------------------- results
     def output(self, name: str) -> DataFrame:
         """Everything appended to sink ``name`` so far."""
@@ -182,13 +131,28 @@ class WindowedStreamJob:
         return self.spark.read.parquet(self.late_path).drop("part")
 
     # ------------------------------------------------------------------ run
+    def _process(self, rows: DataFrame, handler, name: str) -> None:
+        query = (rows.writeStream.foreachBatch(handler).outputMode("append")
+                 .option("checkpointLocation", f"{self.root}/{name}")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+
+    def _advance(self, stream: DataFrame) -> None:
+        self._process(self._with_markers(self.prepare(stream)), self.set_aside, "side-checkpoint")
+        self._process(self._windows(stream), self.emit, "checkpoint")
+
     def run(self, stream: DataFrame, flush: bool = True) -> None:
         """Process everything available in ``stream``, then flush if asked."""
-        query = (stream.writeStream
-                 .foreachBatch(self.process)
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True)
-                 .start())
-        query.awaitTermination()
-        if flush:
-            self.flush()
+        self.spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").parquet(
+            f"{self.root}/progress/part=none")
+        # With one stateful step, late rows need not wait for a step before it.
+        self.spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+        if self.inspect:
+            self._process(stream, lambda batch, batch_id: self.inspect(batch, _part(batch_id)),
+                          "inspect-checkpoint")
+        self._advance(stream)
+        if flush and (last := self._watermark(1 << 62)) is not None:
+            end = (last // self.window_s + 1) * self.window_s
+            self.spark.createDataFrame([(end,)], "time_s bigint").write.mode("append").parquet(
+                f"{self.root}/markers")
+            self._advance(stream)

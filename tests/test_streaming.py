@@ -33,10 +33,7 @@ def land(folder, batches, start_seq=0):
 
 
 def counts(job):
-    try:
-        rows = job.output("counts").collect()
-    except Exception:
-        return []
+    rows = job.output("counts").collect()
     return sorted((r.window_start, r.first_time, r.n_reports) for r in rows)
 
 
@@ -63,18 +60,17 @@ def test_restart_mid_batch_gives_same_output(spark, tmp_path):
     batches = [[10, 20], [3700, 30], [3800, 7300], [50, 7400], [11000]]
     land(str(tmp_path / "in"), batches[:3])
     job = jobs.exit_lane_stream_job(spark, str(tmp_path / "job"))
-    calls = {"n": 0}
+    emit, calls = job.emit, []
 
-    def failing(batch, batch_id):
-        job.process(batch, batch_id)
-        if batch_id == 1 and calls["n"] == 0:
-            calls["n"] += 1
+    def failing(closed, batch_id):
+        emit(closed, batch_id)
+        calls.append(batch_id)
+        if len(calls) == 2:
             raise RuntimeError("stopped after the batch's writes, before its commit")
 
-    query = (jobs.report_stream(spark, str(tmp_path / "in")).writeStream.foreachBatch(failing)
-             .option("checkpointLocation", job.checkpoint).trigger(availableNow=True).start())
+    job.emit = failing
     with pytest.raises(StreamingQueryException):
-        query.awaitTermination()
+        job.run(jobs.report_stream(spark, str(tmp_path / "in")), flush=False)
     job.run(jobs.report_stream(spark, str(tmp_path / "in")), flush=False)
     land(str(tmp_path / "in"), batches[3:], start_seq=100)
     job.run(jobs.report_stream(spark, str(tmp_path / "in")), flush=True)
@@ -86,6 +82,17 @@ def test_restart_mid_batch_gives_same_output(spark, tmp_path):
     assert len({(w, f) for w, f, _ in counts(job)}) == len(counts(job))
 
 
+def test_input_after_a_flush_repeats_no_window(spark, tmp_path):
+    land(str(tmp_path / "in"), [[10, 3700], [3800]])
+    job = jobs.exit_lane_stream_job(spark, str(tmp_path / "job"))
+    job.run(jobs.report_stream(spark, str(tmp_path / "in")))
+    assert counts(job) == [(0, 10, 1), (3600, 3700, 2)]
+    land(str(tmp_path / "in"), [[3900, 7300], [7400]], start_seq=100)
+    job.run(jobs.report_stream(spark, str(tmp_path / "in")))
+    assert counts(job) == [(0, 10, 1), (3600, 3700, 2), (7200, 7300, 2)]
+    assert late(job) == [3900]
+
+
 def test_stream_equals_batch_minus_side_output(spark, small_dir, tmp_path):
     from pyspark.sql import functions as F
     from roadwatch.sources.tables import read_position_reports
