@@ -29,11 +29,11 @@ def _parser() -> argparse.ArgumentParser:
 
     p = sub.add_parser("exit-lanes", help="hourly exit-lane report counts per highway")
     common(p)
-    p.add_argument("--output", required=True)
+    p.add_argument("--output", help="headerless CSV (optional)")
 
     p = sub.add_parser("speeding", help="speeders per highway and window")
     common(p)
-    p.add_argument("--output", required=True)
+    p.add_argument("--output", help="headerless CSV (optional)")
     p.add_argument("--speed", type=int, required=True)
     p.add_argument("--time", type=int, required=True, help="window length in seconds")
     p.add_argument("--start-segment", type=int, required=True)

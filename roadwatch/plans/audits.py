@@ -16,6 +16,7 @@ from roadwatch.operators.ordering import prior_max
 from roadwatch.operators.windowed import with_window
 from roadwatch.plans.traffic import HOUR, dedup_reports
 from roadwatch.schema import EXIT_LANE
+from roadwatch.session import work_path
 from roadwatch.sources.sinks import write_table
 from roadwatch.sources.tables import read_position_reports
 
@@ -78,8 +79,12 @@ def duplicate_report_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_report_audit(read_position_reports(spark, folder))
 
 
-def dedup_position_reports_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dedup_position_reports(read_position_reports(spark, folder))
+def dedup_position_reports_job(spark: SparkSession, folder: str,
+                               output: str | None = None) -> DataFrame:
+    """The reports without resent copies, as the table written to ``output``."""
+    path = output or work_path(spark, "dedup-reports")
+    write_dedup_position_reports(read_position_reports(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def order_audit_job(spark: SparkSession, folder: str) -> DataFrame:

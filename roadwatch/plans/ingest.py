@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.plans import traffic
+from roadwatch.session import work_path
 from roadwatch.sources import report_lines as rl
-from roadwatch.sources.sinks import write_csv, write_table
+from roadwatch.sources.sinks import delivered, write_csv, write_table
 from roadwatch.sources.tables import read_report_lines
 from roadwatch.sources.text_files import scan_text_folder
 
@@ -125,7 +126,7 @@ def _file_lines(spark: SparkSession, input_path: str) -> DataFrame:
     return lines.withColumn("line_id", F.struct("src_file", "line_no"))
 
 
-def run_exit_lane_job(spark: SparkSession, input_path: str, output_path: str,
+def run_exit_lane_job(spark: SparkSession, input_path: str, output_path: str | None,
                       strict: bool = True, rejects_path: str | None = None) -> None:
     """Exit-lane counts of a folder of raw report files, as headerless CSV."""
     lines = _file_lines(spark, input_path)
@@ -136,7 +137,7 @@ def run_exit_lane_job(spark: SparkSession, input_path: str, output_path: str,
               traffic.EXIT_LANE_CSV_COLUMNS, output_path)
 
 
-def run_speeding_job(spark: SparkSession, input_path: str, output_path: str,
+def run_speeding_job(spark: SparkSession, input_path: str, output_path: str | None,
                      limit: int, window_s: int, start_seg: int, end_seg: int,
                      strict: bool = True, rejects_path: str | None = None) -> None:
     """Speeders per highway and window of a folder of raw report files."""
@@ -164,12 +165,23 @@ def run_segment_job(spark: SparkSession, input_path: str, avg_path: str | None,
 
 # --------------------------------------------------------------------- jobs
 
+def _quarantined(lines: DataFrame, needed: Sequence[int], path: str) -> DataFrame:
+    """The good reports of ``lines``; the others go to ``path``/rejects."""
+    reports, rejects = rl.parse_quarantine(lines, needed, keep=("line_id",))
+    write_table(rejects, f"{path}/rejects")
+    return reports
+
+
 def parse_reports_strict_job(spark: SparkSession, folder: str) -> DataFrame:
     return parse_reports_strict(read_report_lines(spark, folder))
 
 
-def parse_reports_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
-    return parse_reports_quarantine(read_report_lines(spark, folder))
+def parse_reports_quarantine_job(spark: SparkSession, folder: str,
+                                 output: str | None = None) -> DataFrame:
+    """The table of good reports, written with the rejects below ``output``."""
+    path = output or work_path(spark, "parsed-reports")
+    write_parse_quarantine(read_report_lines(spark, folder), f"{path}/reports", f"{path}/rejects")
+    return spark.read.parquet(f"{path}/reports")
 
 
 def rejected_report_lines_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,24 +204,39 @@ def exit_lane_counts_from_lines_strict_job(spark: SparkSession, folder: str) ->
     return exit_lane_counts_from_lines(read_report_lines(spark, folder), strict=True)
 
 
-def exit_lane_counts_from_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    return exit_lane_counts_from_lines(read_report_lines(spark, folder))
+def exit_lane_counts_from_lines_job(spark: SparkSession, folder: str,
+                                    output: str | None = None) -> DataFrame:
+    """The job over raw lines, with its CSV and the rejected lines below ``output``."""
+    path = output or work_path(spark, "exit-lane-lines")
+    reports = _quarantined(read_report_lines(spark, folder), rl.EXIT_LANE_FIELDS, path)
+    return delivered(traffic.exit_lane_counts(reports, order="line_id"), traffic.EXIT_LANE_CSV_COLUMNS,
+                     f"{path}/csv", "exit-lane-lines")
 
 
 def speeding_vehicles_from_lines_strict_job(spark: SparkSession, folder: str) -> DataFrame:
     return speeding_vehicles_from_lines(read_report_lines(spark, folder), strict=True)
 
 
-def speeding_vehicles_from_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    return speeding_vehicles_from_lines(read_report_lines(spark, folder))
+def speeding_vehicles_from_lines_job(spark: SparkSession, folder: str,
+                                     output: str | None = None) -> DataFrame:
+    """The job over raw lines, with its CSV and the rejected lines below ``output``."""
+    path = output or work_path(spark, "speeding-lines")
+    reports = _quarantined(read_report_lines(spark, folder), rl.SPEEDING_FIELDS, path)
+    return delivered(traffic.speeding_vehicles(reports, order="line_id"), traffic.SPEEDING_CSV_COLUMNS,
+                     f"{path}/csv", "speeding-lines")
 
 
 def segment_speeds_from_lines_strict_job(spark: SparkSession, folder: str) -> DataFrame:
     return segment_speeds_from_lines(read_report_lines(spark, folder), strict=True)
 
 
-def segment_speeds_from_lines_job(spark: SparkSession, folder: str) -> DataFrame:
-    return segment_speeds_from_lines(read_report_lines(spark, folder))
+def segment_speeds_from_lines_job(spark: SparkSession, folder: str,
+                                  output: str | None = None) -> DataFrame:
+    """The job over raw lines, with both CSVs and the rejected lines below ``output``."""
+    path = output or work_path(spark, "segment-lines")
+    reports = _quarantined(read_report_lines(spark, folder), rl.SEGMENT_FIELDS, path)
+    return traffic.deliver_segment_outputs(
+        traffic.segment_vehicle_means(reports, order="line_id"), path)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

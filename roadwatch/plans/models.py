@@ -192,6 +192,7 @@ def speed_anomaly_scores(reports: DataFrame) -> DataFrame:
 
 N_BANDS = 10
 N_CLUSTERS = 4
+MAX_ITERATIONS = 200
 
 
 def vehicle_speed_profiles(reports: DataFrame) -> DataFrame:
@@ -215,8 +216,10 @@ def speed_profile_clusters(reports: DataFrame, k: int = N_CLUSTERS, seed: int =
     model = Pipeline(stages=[
         VectorAssembler(inputCols=bands, outputCol="features"),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed,
-               maxIter=200, tol=1e-9),
+               maxIter=MAX_ITERATIONS, tol=1e-9),
     ]).fit(profiles)
+    if model.stages[-1].summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"clusters still moved after {MAX_ITERATIONS} iterations")
     return (model.transform(profiles)
             .select("vid", F.col("cluster").cast("int").alias("cluster"), "mean_speed",
                     "n_reports", *bands))

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from roadwatch.operators import filters
 from roadwatch.operators.windowed import fastest, list_vehicles, report_counts, vehicle_means
 from roadwatch.schema import EXIT_LANE
-from roadwatch.session import cut_lineage
-from roadwatch.sources.sinks import csv_lines, write_csv
+from roadwatch.session import cut_lineage, work_path
+from roadwatch.sources.sinks import csv_lines, delivered, write_csv
 from roadwatch.sources.tables import read_position_reports
 
 HOUR = 3600
@@ -206,12 +206,17 @@ def highway_fastest_hourly(reports: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------- jobs
 
-def exit_lane_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return exit_lane_counts(read_position_reports(spark, folder))
+def exit_lane_counts_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Exit-lane counts, also written as headerless CSV to ``output``."""
+    return delivered(exit_lane_counts(read_position_reports(spark, folder)), EXIT_LANE_CSV_COLUMNS,
+                     output, "exit-lane-counts")
 
 
-def exit_lane_counts_csv_job(spark: SparkSession, folder: str) -> DataFrame:
-    return exit_lane_counts_csv(read_position_reports(spark, folder))
+def exit_lane_counts_csv_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The lines of the exit-lane job, as written to ``output``."""
+    path = output or work_path(spark, "exit-lane-lines")
+    write_csv(exit_lane_counts(read_position_reports(spark, folder)), EXIT_LANE_CSV_COLUMNS, path)
+    return spark.read.text(path).toDF("csv_line")
 
 
 def exit_lane_counts_deduplicated_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,20 +231,40 @@ def vehicle_window_speeds_job(spark: SparkSession, folder: str) -> DataFrame:
     return vehicle_window_speeds(read_position_reports(spark, folder))
 
 
-def speeding_vehicles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return speeding_vehicles(read_position_reports(spark, folder))
+def speeding_vehicles_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Speeding vehicles, also written as headerless CSV to ``output``."""
+    return delivered(speeding_vehicles(read_position_reports(spark, folder)), SPEEDING_CSV_COLUMNS,
+                     output, "speeding-vehicles")
 
 
-def segment_avg_speeds_job(spark: SparkSession, folder: str) -> DataFrame:
-    return segment_avg_speeds(read_position_reports(spark, folder))
+def segment_avg_speeds_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Vehicle means, also written as headerless CSV to ``output``."""
+    return delivered(segment_avg_speeds(read_position_reports(spark, folder)), SEGMENT_CSV_COLUMNS,
+                     output, "segment-avg-speeds")
 
 
-def segment_fastest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return segment_fastest(read_position_reports(spark, folder))
+def segment_fastest_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Fastest vehicles, also written as headerless CSV to ``output``."""
+    return delivered(segment_fastest(read_position_reports(spark, folder)), SEGMENT_CSV_COLUMNS,
+                     output, "segment-fastest")
 
 
-def segment_speeds_two_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
-    return segment_speeds_two_outputs(read_position_reports(spark, folder))
+def segment_speeds_two_outputs_job(spark: SparkSession, folder: str,
+                                   output: str | None = None) -> DataFrame:
+    """Both segment results, also written as CSV to ``output``/avg and /fastest."""
+    return deliver_segment_outputs(
+        segment_vehicle_means(read_position_reports(spark, folder)), output)
+
+
+def deliver_segment_outputs(means: DataFrame, output: str | None) -> DataFrame:
+    """Write both segment outputs of one table of vehicle means and return their
+    rows.  The fastest vehicles come from partial aggregates, so no task
+    gathers a highway's vehicles of an hour."""
+    means = cut_lineage(means)
+    path = output or work_path(means.sparkSession, "segment-speeds")
+    write_csv(means, SEGMENT_CSV_COLUMNS, f"{path}/avg")
+    write_csv(fastest(means), SEGMENT_CSV_COLUMNS, f"{path}/fastest")
+    return segment_speed_outputs(means, ("avg",)).union(segment_speed_outputs(means, ("fastest",)))
 
 
 def segment_avg_speeds_all_segments_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,17 +283,6 @@ def highway_fastest_hourly_job(spark: SparkSession, folder: str) -> DataFrame:
     return highway_fastest_hourly(read_position_reports(spark, folder))
 
 
-def write_exit_lane_counts(reports: DataFrame, output: str) -> None:
-    write_csv(exit_lane_counts(reports), EXIT_LANE_CSV_COLUMNS, output)
-
-
-def write_speeding_vehicles(reports: DataFrame, output: str, limit: int = DEFAULT_LIMIT,
-                            window_s: int = DEFAULT_WINDOW_S, start_seg: int = DEFAULT_START,
-                            end_seg: int = DEFAULT_END) -> None:
-    write_csv(speeding_vehicles(reports, limit, window_s, start_seg, end_seg),
-              SPEEDING_CSV_COLUMNS, output)
-
-
 # ------------------------------------------------- reference SQL (DuckDB)
 # Each statement reads the tables as views named position_reports,
 # report_lines and run_settings, and returns the same rows as the query.

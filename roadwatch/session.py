@@ -8,6 +8,8 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +43,16 @@ def build_session(master: str | None = None, app_name: str = "roadwatch",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory configured for this session.
 
-    Raises when none is configured: jobs that cut lineage or keep stream
-    state need a location every executor can reach.
+    Jobs that cut lineage or keep stream state need a location every executor
+    can reach, so this raises when a cluster names none.  A session
+    that runs in one process gets a temporary folder instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="roadwatch-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint directory: set spark.checkpoint.dir to a shared folder")

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch.session import cut_lineage, work_path
+
 
 def csv_line(columns: Sequence[str]) -> Column:
     """The CSV text of one row: the columns in decimal, joined by commas."""
@@ -35,6 +37,17 @@ def write_csv(df: DataFrame, columns: Sequence[str], path: str | None) -> None:
     csv_lines(df, columns).write.mode("overwrite").text(path)
 
 
+def delivered(df: DataFrame, columns: Sequence[str], path: str | None, name: str) -> DataFrame:
+    """Write ``df`` as the CSV output of job ``name`` and return its rows.
+
+    Without a ``path`` the output goes to a new folder below the shared one.
+    The rows are kept in a checkpoint, so they are worked out once.
+    """
+    df = cut_lineage(df)
+    write_csv(df, columns, path or work_path(df.sparkSession, name))
+    return df
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as a Parquet table at ``path``, replacing earlier content."""
     writer = df.write.mode("overwrite")
