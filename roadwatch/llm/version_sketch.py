@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 CELLS = 24
 PASSAGE_WORDS = 8
+PLACE_BITS = np.uint64(2**21 - 1)
 SENTENCE = re.compile(r"(?<=[.!?\n])\s+")
 
 
@@ -53,11 +54,11 @@ def _add(table: np.ndarray, digests: np.ndarray, signs: np.ndarray) -> None:
     """Add digests (or take them off, where the sign is 2**64 - 1) to the rows
     of ``table``: number, sum of digests, sum of checks."""
     cells = table.shape[1] // 3
-    rows = (signs, digests * signs, _mixed(digests, 0) * signs)
-    for group in range(3):
-        at = (_mixed(digests, cells + group + 1) % np.uint64(cells)).astype(np.int64) + group * cells
-        for sums, values in zip(table, rows):
-            np.add.at(sums, at, values)
+    places = _mixed(digests, cells + 1)
+    at = np.concatenate([(places >> np.uint64(21 * group) & PLACE_BITS) % np.uint64(cells)
+                         + np.uint64(group * cells) for group in range(3)]).view(np.int64)
+    for sums, values in zip(table, (signs, digests * signs, _mixed(digests, 0) * signs)):
+        np.add.at(sums, at, np.concatenate([values] * 3))
 
 
 def sketch(digests: np.ndarray, cells: int = CELLS) -> np.ndarray:
@@ -87,13 +88,14 @@ def n_differing(ours: np.ndarray, theirs: np.ndarray, cells: int = CELLS) -> int
     """How many digests two versions do not share, by tables grown to fit."""
     while True:
         difference = sketch(ours, cells) - sketch(theirs, cells)
-        found = differing_digests(difference)
+        # Each digest left puts 1 or -1 in three cells, so the squares of the
+        # numbers tell about how many there are.
+        numbers = difference[0].view(np.int64)
+        expected = int(numbers @ numbers) // 3
+        found = differing_digests(difference) if expected <= 2 * cells else None
         if found is not None:
             return len(found)
-        # Each digest left puts 1 or -1 in three cells, so the squares of the
-        # numbers tell how many there are; twice as many cells hold them.
-        numbers = difference[0].view(np.int64).astype(float)
-        cells = max(2 * cells, 3 * int((numbers ** 2).sum() * 2 / 9))
+        cells = max(2 * cells, 3 * (expected // 2))
 
 
 def likeness(ours: np.ndarray, theirs: np.ndarray, cells: int = CELLS) -> float:
