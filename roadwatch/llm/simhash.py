@@ -27,6 +27,7 @@ MAX_BITS = 4
 HASH_SEED = 42
 HASHES_AT_ONCE = 1 << 16
 FILED_ROWS = 2_000_000
+KEY_BITS = 24
 LINKS_AT_ONCE = 10_000
 
 
@@ -65,7 +66,8 @@ def deletion_masks(max_bits: int, count: int) -> list[int]:
     segments, one of them differs by a bit at most.  More segments allow
     longer keys (all but ``max_bits - 1`` segments together differ by a bit at
     most), which very many fingerprints need to keep chance meetings rare;
-    ``count`` fingerprints get keys of 8 times as many values, up to 8 segments.
+    ``count`` fingerprints get keys of 8 times as many values, 24 bits at least,
+    up to 8 segments.
     """
     for segments in range(max_bits // 2 + 1, 9):
         edges = [64 * i // segments for i in range(segments + 1)]
@@ -75,7 +77,7 @@ def deletion_masks(max_bits: int, count: int) -> list[int]:
             bits = [b for s in chosen for b in range(edges[s], edges[s + 1])]
             whole = sum(1 << b for b in bits)
             masks += [whole & ~(1 << b) for b in bits]
-        if 1 << min(m.bit_count() for m in masks) >= 8 * count:
+        if 1 << min(m.bit_count() for m in masks) >= max(8 * count, 1 << KEY_BITS):
             break
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
