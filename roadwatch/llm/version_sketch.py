@@ -12,6 +12,7 @@ import base64
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 CELLS = 24
 PASSAGE_WORDS = 8
 PLACE_BITS = np.uint64(2**21 - 1)
+MINUS = np.uint64(2**64 - 1)
 SENTENCE = re.compile(r"(?<=[.!?\n])\s+")
 
 
@@ -44,65 +46,104 @@ def passage_digests(text: str, passage_words: int = PASSAGE_WORDS) -> np.ndarray
     return np.array(digests, np.uint64)
 
 
-def _mixed(values: np.ndarray, salt: int) -> np.ndarray:
-    values = (values + np.uint64(salt * 0x9E3779B97F4A7C15 % 2**64)) * np.uint64(0xFF51AFD7ED558CCD)
+def _mixed(values: np.ndarray, salt: np.ndarray) -> np.ndarray:
+    values = (values + salt * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xFF51AFD7ED558CCD)
     values = (values ^ (values >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
     return values ^ (values >> np.uint64(33))
 
 
-def _add(table: np.ndarray, digests: np.ndarray, signs: np.ndarray) -> None:
-    """Add digests (or take them off, where the sign is 2**64 - 1) to the rows
-    of ``table``: number, sum of digests, sum of checks."""
-    cells = table.shape[1] // 3
-    places = _mixed(digests, cells + 1)
-    at = np.concatenate([(places >> np.uint64(21 * group) & PLACE_BITS) % np.uint64(cells)
-                         + np.uint64(group * cells) for group in range(3)]).view(np.int64)
-    for sums, values in zip(table, (signs, digests * signs, _mixed(digests, 0) * signs)):
-        np.add.at(sums, at, np.concatenate([values] * 3))
+def _checks(digests: np.ndarray) -> np.ndarray:
+    return _mixed(digests, np.zeros(1, np.uint64))
+
+
+def _add(tables: np.ndarray, widths: np.ndarray, owners: np.ndarray, digests: np.ndarray,
+         signs: np.ndarray) -> None:
+    """Add digests (or take them off, where the sign is 2**64 - 1) to the tables
+    of their ``owners``.
+
+    ``tables`` has three sums (number, digests, checks) of three groups of cells.
+    In each group the tables lie end to end, each with its width of cells.
+    """
+    width, start = widths[owners], (np.cumsum(widths) - widths)[owners]
+    places = _mixed(digests, width + np.uint64(1))
+    values = (signs, digests * signs, _checks(digests) * signs)
+    for group in range(3):
+        at = ((places >> np.uint64(21 * group) & PLACE_BITS) % width + start).view(np.int64)
+        for sums, value in zip(tables, values):
+            np.add.at(sums[group], at, value)
+
+
+def _peel(tables: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Take single digests out of the tables until none is left; the digests and
+    their owners.  Within a group a digest has one cell, so none is found twice."""
+    owner_of = np.repeat(np.arange(len(widths)), widths.view(np.int64))
+    found, owners, idle = [np.array([], np.uint64)], [np.array([], np.int64)], 0
+    for group in cycle(range(3)):
+        number, total, check = tables[:, group]
+        at = np.flatnonzero((number == 1) | (number == MINUS))
+        digests = total[at] * number[at]
+        pure = _checks(digests) == check[at] * number[at]
+        at, digests = at[pure], digests[pure]
+        idle = 0 if len(at) else idle + 1
+        if idle == 3:
+            return np.concatenate(found), np.concatenate(owners)
+        found.append(digests)
+        owners.append(owner_of[at])
+        _add(tables, widths, owners[-1], digests, number[at] * MINUS)
 
 
 def sketch(digests: np.ndarray, cells: int = CELLS) -> np.ndarray:
     """The table of a set of digests; ``cells`` is a multiple of 3."""
-    table = np.zeros((3, cells), np.uint64)
-    _add(table, digests, np.ones(len(digests), np.uint64))
+    table = np.zeros((3, 3, cells // 3), np.uint64)
+    _add(table, np.array([cells // 3], np.uint64), np.zeros(len(digests), np.int64), digests,
+         np.ones(len(digests), np.uint64))
     return table
 
 
 def differing_digests(difference: np.ndarray) -> np.ndarray | None:
     """Digests on one side only, from the difference of two tables; None when
     there are too many for its size."""
-    table, found, minus = difference.copy(), [], np.uint64(2**64 - 1)
-    while True:
-        single = np.flatnonzero((table[0] == 1) | (table[0] == minus))
-        signs = table[0, single]
-        digests = table[1, single] * signs
-        pure = _mixed(digests, 0) == table[2, single] * signs
-        digests, first = np.unique(digests[pure], return_index=True)
-        if not len(digests):
-            return None if table.any() else np.concatenate([*found, digests])
-        _add(table, digests, signs[pure][first] * minus)
-        found.append(digests)
+    table = difference.copy()
+    found, _ = _peel(table, np.array([table.shape[2]], np.uint64))
+    return None if table.any() else found
 
 
-def n_differing(ours: np.ndarray, theirs: np.ndarray, cells: int = CELLS) -> int:
-    """How many digests two versions do not share, by tables grown to fit."""
-    while True:
-        difference = sketch(ours, cells) - sketch(theirs, cells)
-        # Each digest left puts 1 or -1 in three cells, so the squares of the
-        # numbers tell about how many there are.
-        numbers = difference[0].view(np.int64)
-        expected = int(numbers @ numbers) // 3
-        found = differing_digests(difference) if expected <= 2 * cells else None
-        if found is not None:
-            return len(found)
-        cells = max(2 * cells, 3 * (expected // 2))
+def n_differing(ours: list[np.ndarray], theirs: list[np.ndarray],
+                cells: int = CELLS) -> np.ndarray:
+    """How many digests the versions of each pair do not share.
 
-
-def likeness(ours: np.ndarray, theirs: np.ndarray, cells: int = CELLS) -> float:
-    """Passages shared by two versions over all their passages; 1 if both are empty."""
-    total = len(ours) + len(theirs)
+    All pairs are subtracted and peeled side by side; those that differ in too
+    much for their tables try again with larger ones.
+    """
+    differ, left = np.zeros(len(ours), np.int64), np.arange(len(ours))
+    widths = np.full(len(ours), cells // 3, np.uint64)
+    while len(left):
+        tables = np.zeros((3, 3, int(widths.sum())), np.uint64)
+        for side, sign in ((ours, np.uint64(1)), (theirs, MINUS)):
+            own = [side[i] for i in left]
+            digests = np.concatenate(own)
+            _add(tables, widths, np.repeat(np.arange(len(left)), list(map(len, own))), digests,
+                 np.full(len(digests), sign))
+        # Each digest left puts 1 or -1 in a cell of each group, so the spread of the
+        # numbers about their mean tells about how many there are.
+        starts = (np.cumsum(widths) - widths).view(np.int64)
+        surplus = np.array([len(ours[i]) - len(theirs[i]) for i in left])
+        squares = np.add.reduceat((tables[0].view(np.int64) ** 2).sum(axis=0), starts)
+        expected = (squares / 3 - surplus ** 2 / widths).astype(np.uint64)
+        found, owners = _peel(tables, widths)
+        differ[left] = np.bincount(owners, minlength=len(left))
+        more = np.add.reduceat(tables.any(axis=(0, 1)), starts, dtype=np.int64) > 0
+        widths = np.maximum(2 * widths, expected // np.uint64(2))[more]
+        left = left[more]
+    return differ
+
+
+def likeness(ours: list[np.ndarray], theirs: list[np.ndarray], cells: int = CELLS) -> np.ndarray:
+    """For each pair of versions, the passages shared over all their passages; 1 if
+    both are empty."""
+    total = np.array([len(a) + len(b) for a, b in zip(ours, theirs)], np.int64)
     differ = n_differing(ours, theirs, cells)
-    return (total - differ) / (total + differ) if total else 1.0
+    return np.where(total > 0, (total - differ) / np.maximum(total + differ, 1), 1.0)
 
 
 def as_text(table: np.ndarray) -> str:
@@ -122,11 +163,13 @@ def compare_versions(versions: DataFrame, base: str, others: list[str],
     """
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in frames:
-            digests = [[passage_digests(text) for text in texts[i]] for i in texts]
+            # A text often stands in two columns: as itself and beside its neighbour.
+            known = {text: passage_digests(text) for text in set().union(*map(texts.get, texts))}
+            digests = [[known[text] for text in texts[i]] for i in texts]
             out = {f"f{i}": [as_text(sketch(d, cells)) for d in own]
                    for i, own in enumerate(digests)}
             for i, own in enumerate(digests[1:]):
-                out[f"l{i + 1}"] = [likeness(a, b, cells) for a, b in zip(digests[0], own)]
+                out[f"l{i + 1}"] = likeness(digests[0], own, cells)
             yield pd.DataFrame(out)
 
     columns = [base, *others]

@@ -21,7 +21,7 @@ def test_recovers_exactly_the_differing_digests():
         assert sorted(found) == sorted(d[shared:])
     many = rng.integers(0, 2**63, 500).astype(np.uint64)
     assert vs.differing_digests(vs.sketch(many, 48)) is None
-    assert vs.n_differing(many, many[:100]) == 400
+    assert vs.n_differing([many, many[:9]], [many[:100], many[:9]]).tolist() == [400, 0]
 
 
 def test_likeness_is_that_of_the_passage_sets(spark):
@@ -39,7 +39,7 @@ def test_likeness_is_that_of_the_passage_sets(spark):
 def test_an_edit_changes_little():
     text = " ".join(f"w{i}" + "." * (i % 9 == 0) for i in range(600))
     a, b = vs.passage_digests(text), vs.passage_digests(text.replace("w300 ", "new words here "))
-    assert 0.95 < vs.likeness(a, b) < 1
+    assert 0.95 < vs.likeness([a], [b])[0] < 1
 
 
 def test_empty_table(spark):
