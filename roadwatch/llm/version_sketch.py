@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 CELLS = 24
 PASSAGE_WORDS = 8
 PLACE_BITS = np.uint64(2**21 - 1)
-MINUS = np.uint64(2**64 - 1)
+PLUS, MINUS = np.uint64(1), np.uint64(2**64 - 1)
 SENTENCE = re.compile(r"(?<=[.!?\n])\s+")
 
 
@@ -73,6 +73,14 @@ def _add(tables: np.ndarray, widths: np.ndarray, owners: np.ndarray, digests: np
             np.add.at(sums[group], at, value)
 
 
+def _add_sets(tables: np.ndarray, widths: np.ndarray, sets: list[np.ndarray],
+              sign: np.uint64) -> None:
+    """Add a set of digests to each table, or take it off."""
+    digests = np.concatenate(sets)
+    _add(tables, widths, np.repeat(np.arange(len(sets)), list(map(len, sets))), digests,
+         np.full(len(digests), sign))
+
+
 def _peel(tables: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Take single digests out of the tables until none is left; the digests and
     their owners.  Within a group a digest has one cell, so none is found twice."""
@@ -95,8 +103,7 @@ def _peel(tables: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def sketch(digests: np.ndarray, cells: int = CELLS) -> np.ndarray:
     """The table of a set of digests; ``cells`` is a multiple of 3."""
     table = np.zeros((3, 3, cells // 3), np.uint64)
-    _add(table, np.array([cells // 3], np.uint64), np.zeros(len(digests), np.int64), digests,
-         np.ones(len(digests), np.uint64))
+    _add_sets(table, np.array([cells // 3], np.uint64), [digests], PLUS)
     return table
 
 
@@ -119,11 +126,8 @@ def n_differing(ours: list[np.ndarray], theirs: list[np.ndarray],
     widths = np.full(len(ours), cells // 3, np.uint64)
     while len(left):
         tables = np.zeros((3, 3, int(widths.sum())), np.uint64)
-        for side, sign in ((ours, np.uint64(1)), (theirs, MINUS)):
-            own = [side[i] for i in left]
-            digests = np.concatenate(own)
-            _add(tables, widths, np.repeat(np.arange(len(left)), list(map(len, own))), digests,
-                 np.full(len(digests), sign))
+        _add_sets(tables, widths, [ours[i] for i in left], PLUS)
+        _add_sets(tables, widths, [theirs[i] for i in left], MINUS)
         # Each digest left puts 1 or -1 in a cell of each group, so the spread of the
         # numbers about their mean tells about how many there are.
         starts = (np.cumsum(widths) - widths).view(np.int64)
@@ -146,10 +150,15 @@ def likeness(ours: list[np.ndarray], theirs: list[np.ndarray], cells: int = CELL
     return np.where(total > 0, (total - differ) / np.maximum(total + differ, 1), 1.0)
 
 
-def as_text(table: np.ndarray) -> str:
-    """A table as printable text: 32-bit numbers and checks, 64-bit sums."""
-    return base64.b64encode(b"".join(sums.astype(kind).tobytes() for sums, kind
-                                     in zip(table, ("<u4", "<u8", "<u4")))).decode()
+def fingerprints(sets: list[np.ndarray], cells: int = CELLS) -> list[str]:
+    """The table of each set as printable text: 32-bit numbers and checks, 64-bit sums."""
+    tables = np.zeros((3, 3, len(sets) * (cells // 3)), np.uint64)
+    if sets:
+        _add_sets(tables, np.full(len(sets), cells // 3, np.uint64), sets, PLUS)
+    parts = [sums.reshape(3, len(sets), cells // 3).swapaxes(0, 1).astype(kind)
+             for sums, kind in zip(tables, ("<u4", "<u8", "<u4"))]
+    return [base64.b64encode(b"".join(part.tobytes() for part in own)).decode()
+            for own in zip(*parts)]
 
 
 def compare_versions(versions: DataFrame, base: str, others: list[str],
@@ -164,10 +173,12 @@ def compare_versions(versions: DataFrame, base: str, others: list[str],
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for texts in frames:
             # A text often stands in two columns: as itself and beside its neighbour.
-            known = {text: passage_digests(text) for text in set().union(*map(texts.get, texts))}
-            digests = [[known[text] for text in texts[i]] for i in texts]
-            out = {f"f{i}": [as_text(sketch(d, cells)) for d in own]
-                   for i, own in enumerate(digests)}
+            place = {text: i for i, text in enumerate(set().union(*map(texts.get, texts)))}
+            known = list(map(passage_digests, place))
+            printed = fingerprints(known, cells)
+            places = [[place[text] for text in texts[i]] for i in texts]
+            digests = [[known[at] for at in own] for own in places]
+            out = {f"f{i}": [printed[at] for at in own] for i, own in enumerate(places)}
             for i, own in enumerate(digests[1:]):
                 out[f"l{i + 1}"] = likeness(digests[0], own, cells)
             yield pd.DataFrame(out)
