@@ -184,10 +184,14 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """``docs`` with one document of each group of near duplicates, that with
     the smallest ``doc_id`` (nulls last, then by text digest), all columns unchanged."""
     similar = similar_texts(docs, shingle_words, max_bits).select("text_key", "group_id")
-    rows = docs.select(F.struct("*").alias("row"), text_key().alias("text_key"))
-    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "text_key")
-    return (rows.join(similar, "text_key").groupBy("group_id")
-            .agg(F.min_by("row", order).alias("row")).select("row.*"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id")
+    kept = (docs.select("doc_id", text_key().alias("text_key")).groupBy("text_key")
+            .agg(F.min(order).alias("first")).join(similar, "text_key").groupBy("group_id")
+            .agg(F.min(F.struct("first", "text_key")).alias("least")).select("least.text_key"))
+    # Whole rows are shuffled once, and of equal texts only one a task.
+    return (docs.select(F.struct("*").alias("row"), order.alias("order"), text_key().alias("text_key"))
+            .groupBy("text_key").agg(F.min_by("row", "order").alias("row"))
+            .join(kept, "text_key", "left_semi").select("row.*"))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
