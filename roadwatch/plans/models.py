@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.timewin import int_div
 from roadwatch.schema import EXIT_LANE
-from roadwatch.session import work_path
+from roadwatch.session import cut_lineage, work_path
 from roadwatch.sources.tables import read_position_reports
 
 HOUR = 3600
@@ -38,13 +38,16 @@ SHARED_VID = 0
 
 # ----------------------------------------------------- speed forecasting
 
-def _hourly_means(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
-    with_hour = reports.withColumn("hour", int_div(F.col("time_s"), F.lit(HOUR)))
-    cell = (with_hour.groupBy(*CELL, "hour")
-            .agg(F.sum("speed").alias("s"), F.count(F.lit(1)).alias("n")))
-    road = (with_hour.groupBy("xway", "dir", "hour")
-            .agg(F.sum("speed").alias("rs"), F.count(F.lit(1)).alias("rn")))
-    return cell, road
+def hourly_cells(reports: DataFrame) -> DataFrame:
+    """Sum and number of speeds per cell and hour, the only thing that the forecast
+    reads; kept as a small table, so the reports are scanned once."""
+    hour = int_div(F.col("time_s"), F.lit(HOUR)).alias("hour")
+    return cut_lineage(reports.groupBy(*CELL, hour)
+                       .agg(F.sum("speed").alias("s"), F.count(F.lit(1)).alias("n")))
+
+
+def _roads(cell: DataFrame) -> DataFrame:
+    return cell.groupBy("xway", "dir", "hour").agg(F.sum("s").alias("rs"), F.sum("n").alias("rn"))
 
 
 def _forecast_features(cell: DataFrame, road: DataFrame, cells: DataFrame,
@@ -75,11 +78,11 @@ def _forecast_features(cell: DataFrame, road: DataFrame, cells: DataFrame,
 FORECAST_FEATURES = ["f_cell_prev", "f_cell_all", "f_road_prev", "f_road_all", "f_no_prev"]
 
 
-def fit_speed_forecast(reports: DataFrame) -> PipelineModel:
-    """Fit on targets in hours 1-4, each from the hours before it, using only
-    reports before ``TRAIN_END_S``."""
-    train = reports.where(F.col("time_s") < TRAIN_END_S)
-    cell, road = _hourly_means(train)
+def fit_speed_forecast(cells: DataFrame) -> PipelineModel:
+    """Fit on targets in hours 1-4 of :func:`hourly_cells`, each from the hours
+    before it, using only reports before ``TRAIN_END_S``."""
+    cell = cells.where(F.col("hour") < FORECAST_HOUR)
+    road = _roads(cell)
     examples = None
     for h in range(1, FORECAST_HOUR):
         target = (cell.where(F.col("hour") == h)
@@ -96,14 +99,14 @@ def fit_speed_forecast(reports: DataFrame) -> PipelineModel:
 
 def segment_speed_forecast(reports: DataFrame, model_path: str | None = None) -> DataFrame:
     """Predicted mean speed of each cell reported in the forecast hour."""
-    model = fit_speed_forecast(reports)
+    cells = hourly_cells(reports)
+    model = fit_speed_forecast(cells)
     if model_path is not None:
         model.write().overwrite().save(model_path)
-    train = reports.where(F.col("time_s") < TRAIN_END_S)
-    cell, road = _hourly_means(train)
-    wanted = reports.where(F.col("time_s") >= TRAIN_END_S).select(*CELL).distinct()
-    feats = _forecast_features(cell, road, wanted, FORECAST_HOUR)
-    overall = train.agg(F.avg("speed")).first()[0]
+    cell = cells.where(F.col("hour") < FORECAST_HOUR)
+    wanted = cells.where(F.col("hour") >= FORECAST_HOUR).select(*CELL).distinct()
+    feats = _forecast_features(cell, _roads(cell), wanted, FORECAST_HOUR)
+    overall = cell.agg(F.sum("s") / F.sum("n")).first()[0]
     feats = feats.fillna({c: overall for c in FORECAST_FEATURES if c != "f_no_prev"})
     return (model.transform(feats)
             .select(*CELL, F.col("prediction").alias("predicted_speed")))
@@ -116,19 +119,20 @@ def load_speed_forecast(path: str) -> PipelineModel:
 # ------------------------------------------------------------ exit intent
 
 def exit_intent_examples(reports: DataFrame) -> DataFrame:
-    """Per tagged report with a next report on the same highway: current and
-    previous report features, and whether the next report is in the exit lane."""
+    """Per tagged report: features of it and of the vehicle's previous report on
+    the highway, ``next_time``, and whether the next report is in the exit lane
+    (``label``, null where there is none yet)."""
     track = Window.partitionBy("vid", "xway").orderBy("time_s", "seq")
     tagged = reports.where(F.col("vid") != SHARED_VID)
     return (tagged
             .withColumn("next_lane", F.lead("lane").over(track))
+            .withColumn("next_time", F.lead("time_s").over(track))
             .withColumn("prev_lane", F.lag("lane").over(track))
             .withColumn("prev_seg", F.lag("seg").over(track))
             .withColumn("prev_speed", F.lag("speed").over(track))
             .withColumn("prev_time", F.lag("time_s").over(track))
             .withColumn("n_prior", F.row_number().over(track) - 1)
-            .where(F.col("next_lane").isNotNull())
-            .select("seq", "vid", "xway", "time_s", "lane", "seg", "dir", "speed",
+            .select("seq", "vid", "xway", "time_s", "lane", "seg", "dir", "speed", "next_time",
                     (F.col("next_lane") == EXIT_LANE).cast("double").alias("label"),
                     (F.col("lane") == EXIT_LANE).cast("double").alias("f_in_exit"),
                     (F.col("lane") == 0).cast("double").alias("f_on_ramp"),
@@ -143,22 +147,23 @@ def exit_intent_examples(reports: DataFrame) -> DataFrame:
                     F.coalesce(F.abs(F.col("seg") - F.col("prev_seg")), F.lit(0)).cast("double")
                     .alias("f_seg_moved"),
                     F.log1p(F.col("n_prior").cast("double")).alias("f_log_prior"),
-                    F.least(F.coalesce(F.col("time_s") - F.col("prev_time"), F.lit(600)),
-                            F.lit(600)).cast("double").alias("f_gap_prev")))
+                    F.log1p(F.coalesce(F.col("time_s") - F.col("prev_time"), F.lit(0))
+                            .cast("double")).alias("f_log_gap")))
 
 
 EXIT_FEATURES = ["f_in_exit", "f_on_ramp", "f_lane", "f_speed", "f_prev_exit",
-                 "f_lane_change", "f_speed_change", "f_seg_moved", "f_log_prior", "f_gap_prev"]
+                 "f_lane_change", "f_speed_change", "f_seg_moved", "f_log_prior", "f_log_gap"]
 
 
 def exit_intent_classifier(reports: DataFrame, model_path: str | None = None) -> DataFrame:
     """Train on the first five hours; score the reports of the last hour.
 
-    Returns held-out reports with ``label`` (next report is in the exit lane)
-    and ``p_exit``, the predicted probability.
+    Returns every tagged report from ``TRAIN_END_S`` on, a vehicle's latest
+    included, with ``p_exit``, the probability that its next report is in the exit
+    lane, and ``label``, whether it was (null where none followed).
     """
     examples = exit_intent_examples(reports)
-    train = examples.where(F.col("time_s") < TRAIN_END_S)
+    train = examples.where(F.col("next_time") < TRAIN_END_S)
     test = examples.where(F.col("time_s") >= TRAIN_END_S)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=EXIT_FEATURES, outputCol="features"),

@@ -104,3 +104,19 @@ def test_file_jobs_write_csv(spark, tmp_path):
         ingest.run_exit_lane_job(spark, str(folder), out)
     # Earlier output is untouched when the strict job fails.
     assert os.path.exists(out)
+
+
+def test_one_file_is_read_in_splits(spark, tmp_path):
+    lines = [f"{i},a\r" if i % 7 else "" for i in range(500)]
+    (tmp_path / "one.csv").write_bytes("\n".join(lines).encode())
+    (tmp_path / "empty.csv").write_bytes(b"")
+    (tmp_path / "blank.csv").write_bytes(b"\n\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        assert spark.read.option("lineSep", "\n").text(str(tmp_path)).rdd.getNumPartitions() > 5
+        got = sorted(map(tuple, scan_text_folder(spark, str(tmp_path)).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [("blank.csv", 1, ""), ("blank.csv", 2, ""),
+                   *(("one.csv", i + 1, line) for i, line in enumerate(lines))]

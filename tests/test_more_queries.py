@@ -193,6 +193,13 @@ def test_exit_intent_scores_held_out_hour(spark, reports):
     scored = models.exit_intent_classifier(reports)
     rows = scored.select("time_s", "label", "p_exit").collect()
     assert rows and all(r.time_s >= models.TRAIN_END_S and 0 <= r.p_exit <= 1 for r in rows)
+    assert len(rows) == reports.where(f"vid <> 0 and time_s >= {models.TRAIN_END_S}").count()
+    assert any(r.label is None for r in rows)  # latest reports are scored too
+
+
+def test_speed_forecast_reads_reports_once(spark, reports):
+    plan = models.segment_speed_forecast(reports)._jdf.queryExecution().toString()
+    assert "FileScan" not in plan  # only the small hourly table is left to read
 
 
 def test_profile_clusters_settle(spark, reports):
