@@ -88,9 +88,10 @@ def _hang_together(values: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarr
     Grows a group from a seed and compares only with values not reached yet,
     so a dense group costs few passes however large it is.
     """
+    values = values.view(np.uint64)  # of signed numbers, numpy counts the bits of the absolute value
     if len(values) == 2:  # nearly all keys that are shared by chance
         if 0 < int(np.bitwise_count(values[0] ^ values[1])) <= max_bits:
-            yield values[:1], values[1]
+            yield values[:1].view(np.int64), values[1].view(np.int64)
         return
     left = np.unique(values)
     while len(left) > 1:
@@ -103,7 +104,7 @@ def _hang_together(values: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarr
                 queue.extend(left[near])
                 left = left[~near]
         if group:
-            yield np.concatenate(group), seed
+            yield np.concatenate(group).view(np.int64), seed.view(np.int64)
 
 
 def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS,

@@ -65,11 +65,15 @@ def test_near_fingerprints_always_share_a_key(bits, count):
 
 def test_links_in_small_parts_join_the_same_fingerprints(spark):
     rng = random.Random(5)
-    centre = rng.getrandbits(63)
-    values = sorted({centre ^ sum(1 << b for b in rng.sample(range(63), 3)) for _ in range(150)}
-                    | {rng.getrandbits(63) for _ in range(50)})
+    centre = rng.getrandbits(64)
+    prints = {centre ^ sum(1 << b for b in rng.sample(range(64), 3)) for _ in range(150)}
+    prints |= {rng.getrandbits(64) for _ in range(50)}
+    for _ in range(20):  # pairs that differ in the sign bit and another
+        pair = rng.getrandbits(64)
+        prints |= {pair, pair ^ (1 << 63 | 1 << rng.randrange(63))}
+    values = sorted(p - (p >> 63 << 64) for p in prints)
     table = spark.createDataFrame([(v,) for v in values], "f bigint")
-    roots = slow_components(values, 4)
+    roots = slow_components([v % (1 << 64) for v in values], 4)
     expected = {(v, values[r]) for v, r in zip(values, roots) if values[r] != v}
     for rows in (7, 1 << 20):
         links = simhash.near_links(table, 4, bucket_rows=rows)
