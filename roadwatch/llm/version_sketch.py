@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CELLS = 24
-PASSAGE_WORDS = 8
+PASSAGE_WORDS = 4
 PLACE_BITS = np.uint64(2**21 - 1)
 PLUS, MINUS = np.uint64(1), np.uint64(2**64 - 1)
 SENTENCE = re.compile(r"(?<=[.!?\n])\s+")

@@ -42,6 +42,12 @@ def test_an_edit_changes_little():
     assert 0.95 < vs.likeness([a], [b])[0] < 1
 
 
+def test_short_sentences_stay_like_their_edited_version():
+    ours = vs.passage_digests("The road was closed because a lorry had lost wood.")
+    theirs = vs.passage_digests("The road was closed again after two cars had met.")
+    assert vs.likeness([ours], [theirs])[0] > 0
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "a string, b string")
     assert vs.compare_versions(none, "a", ["b"]).collect() == []
