@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.llm.common import id_and_text, read_table
 from roadwatch.llm.word_tokens import ID_TYPE, tokenizer_file, word_encoder
+from roadwatch.session import work_path
 
 ROW_TOKENS = 4096
 END_ID = 2
@@ -121,7 +122,19 @@ def pack_matrices(docs: DataFrame, definition: str, size: int = ROW_TOKENS,
         "doc_ids": F.col("doc_ids").cast("array<bigint>")})
 
 
+def write_matrices(matrices: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the rows of ``pack_matrices`` as Parquet files and return them as read back.
+
+    ``path`` is a new folder; without one the files go to a new folder below the
+    shared one.  A folder that exists is left as it is and raises an error.
+    """
+    spark = matrices.sparkSession
+    path = path or work_path(spark, "token-matrices")
+    matrices.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def pack_matrices_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole ``documents`` table as rows of 4096 token ids."""
-    return pack_matrices(read_table(spark, folder, "documents"),
-                         tokenizer_file("word_bpe_49k.json").read_text())
+    """The whole ``documents`` table as files of rows of 4096 token ids."""
+    return write_matrices(pack_matrices(read_table(spark, folder, "documents"),
+                                        tokenizer_file("word_bpe_49k.json").read_text()))

@@ -93,6 +93,15 @@ def test_matrices_hold_every_token_once(odd_docs, expected_ids):
     assert sum(r.n_tokens for r in rows) > 0.9 * 256 * (len(rows) - 8)
 
 
+def test_matrices_are_written_to_files(spark, odd_docs, tmp_path):
+    path = str(tmp_path / "matrices")
+    rows = token_files.pack_matrices(odd_docs, WORDS, size=256)
+    back = token_files.write_matrices(rows, path)
+    assert back.inputFiles() and all(path in f for f in back.inputFiles())
+    assert sorted(map(repr, spark.read.parquet(path).collect())) == sorted(map(repr, rows.collect()))
+    assert token_files.write_matrices(rows).inputFiles()
+
+
 def test_best_fit_matches_a_plain_search():
     rng = np.random.default_rng(1)
     lengths = rng.integers(1, 101, 500).tolist()
