@@ -4,11 +4,13 @@ A logistic regression over word n-grams tells licence families apart from each
 other and from ordinary text.  It learns from notices of each family and
 from paragraphs of the corpus itself.  A bound on the probability, chosen on
 held-out ordinary paragraphs, keeps unknown text unknown, and a predicted
-family counts only if its notices share most of the paragraph's words.
+family counts only if its notices share most of the paragraph's words, or if one
+of its notices stands whole in the paragraph, beside names, years or links.
 """
 
 import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -22,12 +24,15 @@ NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
-        "file except in compliance with the License.",
+        "file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+        "Licensed under the Apache License.",
         "This project is released under the Apache 2.0 license.",
     ],
     "MIT": [
         "Released under the MIT License.",
         "This software is licensed under the MIT license.",
+        "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files, to deal in the Software without restriction.",
     ],
@@ -36,9 +41,11 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms "
         "of the GNU General Public License as published by the Free Software Foundation.",
         "Distributed under the GNU GPL v2 or later.",
+        "Licensed under the GNU General Public License.",
     ],
     "BSD": [
         "Released under the BSD 3-Clause License.",
+        "Licensed under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met.",
     ],
@@ -59,11 +66,24 @@ NOTICES = {
         "No part of this publication may be reproduced or distributed without prior permission.",
     ],
 }
+# Complete texts, in the folder beside this file.
+FULL_TEXTS = {"Apache-2.0": ["Apache-2.0.txt"], "MIT": ["MIT.txt"],
+              "GPL": ["GPL-2.txt", "GPL-3.txt"], "BSD": ["BSD.txt"]}
 UNKNOWN = "unknown"
 ORDINARY_DOCUMENTS = 2000
 MIN_SHARED = 0.8
 FALSE_ALARMS = 0.001
+LONG = 32
 WORD = re.compile(r"\w+")
+TELLING = re.compile(r"licen[cs]e|rights reserved|permission|redistribution|\bgpl\b|\bcc by\b")
+
+
+def full_paragraphs(family: str) -> list[str]:
+    """The paragraphs of the complete licence texts of a family, each on one line."""
+    folder = Path(__file__).with_name("licence_texts")
+    return [" ".join(paragraph.split()) for name in FULL_TEXTS.get(family, [])
+            for paragraph in re.split(r"\n\s*\n", (folder / name).read_text())
+            if len(WORD.findall(paragraph)) > 2]
 
 
 def ngrams(paragraph: str) -> list[str]:
@@ -78,48 +98,95 @@ class LicenceModel:
     def __init__(self, ordinary: list[str]):
         """Learn from the notices, parts of them, and ``ordinary`` paragraphs."""
         self.families = [UNKNOWN, *NOTICES]
-        examples = [(i + 1, ngrams(" ".join(words[:n]))) for i, own in enumerate(NOTICES.values())
+        texts = [own + full_paragraphs(family) for family, own in NOTICES.items()]
+        examples = [(i + 1, ngrams(" ".join(words[:n]))) for i, own in enumerate(texts)
                     for notice in own for words in [notice.split()]
                     for n in sorted({len(words), max(3, len(words) * 3 // 4)})]
-        self.notices = [set(), *({g for notice in own for g in ngrams(notice)}
-                                 for own in NOTICES.values())]
+        self.notices = [set(), *({g for notice in own for g in ngrams(notice)} for own in texts)]
+        self.whole = [[], *([set(ngrams(notice)) for notice in own] for own in NOTICES.values())]
         self.column = {g: i for i, g in enumerate(sorted(set().union(*self.notices)))}
-        plain = [p for p in map(ngrams, ordinary) if not self.column.keys().isdisjoint(p)]
+        # Paragraphs of licence texts can stand among the ordinary ones; long ones show it.
+        known = [(p, sum(g in self.column for g in p)) for p in map(ngrams, ordinary)]
+        plain = [p for p, n in known if n and (len(p) < LONG // 2 or n < MIN_SHARED * len(p))]
         examples += [(0, p) for p in plain[::2]]
         # Single words of the notices are no licence by themselves.
         examples += [(0, [g]) for g in self.column if " " not in g]
-        x = np.zeros((len(examples), len(self.column) + 1))
-        for row, (_, grams) in zip(x, examples):
-            row[self._columns(grams)] = 1
+        # N-grams that stand in the same examples get the same weight, so they share a column.
+        columns = [self._columns(grams) for _, grams in examples]
+        places: list[list[int]] = [[] for _ in self.column]
+        for row, own in enumerate(columns):
+            for column in own:
+                places[column].append(row)
+        numbers: dict[tuple[int, ...], int] = {}
+        group = np.array([numbers.setdefault(tuple(rows), len(numbers)) for rows in places])
+        root = np.sqrt(np.bincount(group)).astype(np.float32)
+        x = np.zeros((len(examples), len(root) + 1), np.float32)
+        for row, own in zip(x, columns):
+            row[group[own]] = self._scale(own) * root[group[own]]
             row[-1] = 1
-        y = np.eye(len(self.families))[[label for label, _ in examples]]
+        y = np.eye(len(self.families), dtype=np.float32)[[label for label, _ in examples]]
         weight = 1 / y.sum(axis=0)[y.argmax(axis=1), None]
-        self.weights = np.zeros((x.shape[1], y.shape[1]))
+        self.weights = np.zeros((x.shape[1], y.shape[1]), np.float32)
+        step = np.zeros_like(self.weights)
         for _ in range(400):
             scores = np.exp(x @ self.weights)
             error = weight * (y - scores / scores.sum(axis=1, keepdims=True))
-            self.weights += 0.5 * (x.T @ error - 1e-3 * self.weights)
+            step = 0.9 * step + 0.1 * (x.T @ error - 1e-3 * self.weights)
+            self.weights += step
+        self.weights = np.vstack([(self.weights[:-1] / root[:, None])[group], self.weights[-1:]])
         alarms = [1 - self.probabilities(p)[0] for p in plain[1::2]]
         self.bound = max(0.5, float(np.quantile(alarms, 1 - FALSE_ALARMS)) if alarms else 0.5)
 
     def _columns(self, grams: list[str]) -> list[int]:
         return sorted({self.column[g] for g in grams if g in self.column})
 
+    @staticmethod
+    def _scale(columns: list[int]) -> float:
+        """Weight of each n-gram; long paragraphs count no more than those of ``LONG``."""
+        return min(1.0, (LONG / max(1, len(columns))) ** 0.5)
+
     def probabilities(self, grams: list[str]) -> np.ndarray:
-        scores = np.exp(self.weights[self._columns(grams)].sum(axis=0) + self.weights[-1])
+        columns = self._columns(grams)
+        scores = np.exp(self.weights[columns].sum(axis=0) * self._scale(columns) + self.weights[-1])
         return scores / scores.sum()
 
     def identify(self, paragraph: str) -> tuple[str, float, float] | None:
         """Family, probability and shared n-grams of a notice; None for other text."""
         grams = ngrams(paragraph)
-        if sum(g in self.column for g in grams) < MIN_SHARED * len(grams) or len(grams) < 3:
-            return None  # cannot share enough with any one family
+        if len(grams) < 3:
+            return None
+        if sum(g in self.column for g in grams) >= MIN_SHARED * len(grams):
+            found = self._classify(grams)
+            if found and found[2] >= MIN_SHARED:
+                return self.families[found[0]], *found[1:]
+        if not TELLING.search(" ".join(grams[:len(grams) // 2 + 1])):
+            return None
+        for stretch in self._stretches(grams):
+            found = self._classify(stretch)
+            if found and any(len(notice.intersection(stretch)) >= MIN_SHARED * len(notice)
+                             for notice in self.whole[found[0]]):
+                shared = sum(g in self.notices[found[0]] for g in grams) / len(grams)
+                return self.families[found[0]], found[1], shared
+        return None
+
+    def _classify(self, grams: list[str]) -> tuple[int, float, float] | None:
+        """Number of the likeliest family, its probability and shared n-grams."""
         p = self.probabilities(grams)
         best = int(p[1:].argmax()) + 1
-        shared = sum(g in self.notices[best] for g in grams) / len(grams)
-        if 1 - p[0] < self.bound or shared < MIN_SHARED:
+        if 1 - p[0] < self.bound:
             return None
-        return self.families[best], float(p[best]), shared
+        return best, float(p[best]), sum(g in self.notices[best] for g in grams) / len(grams)
+
+    def _stretches(self, grams: list[str]) -> Iterator[list[str]]:
+        """The n-grams of each run of words that notices have in this order, if it
+        is telling."""
+        words, pairs = grams[:len(grams) // 2 + 1], grams[len(grams) // 2 + 1:]
+        start = 0
+        for end, pair in enumerate([*pairs, ""]):
+            if pair not in self.column:
+                if end - start > 1 and TELLING.search(" ".join(words[start:end + 1])):
+                    yield words[start:end + 1] + pairs[start:end]
+                start = end + 1
 
 
 def licence_notices(docs: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENTS) -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 
-from roadwatch.llm.licences import licence_notices
+from roadwatch.llm.licences import FULL_TEXTS, full_paragraphs, licence_notices
 
 
 def test_finds_notices_and_nothing_else(spark):
@@ -22,6 +22,25 @@ def test_finds_notices_and_nothing_else(spark):
                          + [(None, 0, "MIT")] * 2, key=repr)
 
 
+def test_finds_full_texts_and_notices_beside_names_years_and_links(spark):
+    rng = random.Random(4)  # ordinary text, names and links made up for the test
+    words = "the of a to and is in on under this work river stone walks blue house old".split()
+    plain = [" ".join(rng.choices(words, k=15)) for _ in range(400)]
+    beside = {
+        "Copyright (c) 2020 Example Corp. All rights reserved.": "Proprietary",
+        "Blue River 2.1 by Jo Doe is released under the MIT License, see https://example.org/mit": "MIT",
+        "(c) 2019-2021 Jo Doe, licensed under CC BY-SA 4.0. https://example.org/by-sa": "CC-BY-SA",
+        "Copyright 2020 Example Corp. Licensed under the Apache License, Version 2.0 (the \"License\"); "
+        "you may not use this file except in compliance with the License. You may obtain a copy of "
+        "the License at http://www.apache.org/licenses/LICENSE-2.0": "Apache-2.0"}
+    lines = [*beside.items(), *((p, f) for f in FULL_TEXTS for p in full_paragraphs(f)
+                                if len(p.split()) >= 20)]
+    rows = list(enumerate([p for p, _ in lines] + plain))
+    found = {r.doc_id: r.family for r in
+             licence_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {i: family for i, (_, family) in enumerate(lines)}
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert licence_notices(none).collect() == []
