@@ -7,6 +7,7 @@ count is folded across all orders at once and the results are added up, so tryin
 every order costs no further pass over the texts.
 """
 
+import json
 from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,14 +110,16 @@ def audit_filters(docs: DataFrame, labels: DataFrame) -> DataFrame:
     counts as empty.  An id with several labels has each label that any of them gives.
     Without documents there are no rows.
     """
-    orders = F.array(*(F.array(*(F.lit(1 << FILTERS.index(f)) for f in order)) for order in ORDERS))
+    # One literal: a plan with an expression for every step of every order takes seconds to make.
+    bits = json.dumps([[1 << FILTERS.index(f) for f in order] for order in ORDERS])
+    orders = F.from_json(F.lit(bits), "array<array<int>>")
     nothing = F.struct(*(F.lit(0).cast("bigint").alias(m) for m in MEASURES))
     add = lambda x, y: F.struct(*((x[m] + y[m]).alias(m) for m in MEASURES))
     # A part has at most 32 masks, whatever the number of its documents.
     cells = F.collect_list(F.struct("mask", "n", "good", "toxic"))
     sums = F.aggregate("cells", F.array_repeat(nothing, len(ORDERS) * len(FILTERS)), lambda total, cell:
                        F.zip_with(total, fold_across_orders(cell, orders), add))
-    names = F.array(*map(F.lit, ORDERS))
+    names = F.split(F.lit(" ".join(ORDERS)), " ")
     step = F.col("at") % len(FILTERS) + 1
     order = F.get(names, F.floor(F.col("at") / len(FILTERS)).cast("int"))
     whole = Window.partitionBy("part", F.substring("filter_order", F.col("step"), F.lit(1)))
