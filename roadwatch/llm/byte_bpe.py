@@ -9,11 +9,12 @@ split as the vocabulary expects and every part is encoded by itself.
 import base64
 import re
 from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
@@ -25,7 +26,9 @@ from roadwatch.llm.word_tokens import tokenizer_file
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Unicode white space, as \s in SPLIT has it; Python's own \s has four more.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-KNOWN_PARTS = 2_000_000
+KNOWN_PARTS = 300_000  # about 70 MB in a worker
+KNOWN_CHARACTERS = 64
+PARTS_AT_ONCE = 5000
 MAPPED = [chr(256 + byte) for byte in range(256)]
 
 
@@ -59,7 +62,8 @@ def bpe_encoder(model: bytes, entries: list[bytes], pattern: str = SPLIT,
 
     ``pattern`` must put a boundary between white space and what follows it, but
     for one space, as byte-level vocabularies do.  So a text first falls into
-    words with their space; each different one is split and encoded once.
+    words with their space.  The first ``known_parts`` different ones are remembered, but for
+    long ones; the others are encoded for each call.
     """
     processor = SentencePieceProcessor(model_proto=model)
     split = regex.compile(pattern)
@@ -79,11 +83,16 @@ def bpe_encoder(model: bytes, entries: list[bytes], pattern: str = SPLIT,
 
     def encode(texts: list[str]) -> list[np.ndarray]:
         split_texts = [parts_of(text) for text in texts]
-        if len(known) > known_parts:
-            known.clear()
-        learn(list(set().union(*split_texts).difference(known)))
-        return [np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
-                for parts in split_texts]
+        new = list(set().union(*split_texts).difference(known))
+        for at in range(0, len(new), PARTS_AT_ONCE):
+            learn(new[at:at + PARTS_AT_ONCE])
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, parts)), np.int32)
+               for parts in split_texts]
+        full = len(known) > known_parts
+        for part in new:
+            if full or len(part) > KNOWN_CHARACTERS:
+                del known[part]
+        return ids
 
     return encode
 
@@ -108,25 +117,33 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
         "doc_id", F.col("doc_id").cast("bigint"))
 
 
-def decoded(token_ids: Column, ranks: str) -> Column:
-    """The bytes that a column of token ids stands for."""
-    def run(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        entries = read_ranks(ranks)
-        for column in columns:
-            yield pd.Series([b"".join(map(entries.__getitem__, ids.tolist())) for ids in column],
-                            dtype=object)
-    return F.pandas_udf(run, "binary")(token_ids)
+def decode(token_ids: np.ndarray, entries: list[bytes]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(entries.__getitem__, token_ids.tolist()))
 
 
 def token_digests(docs: DataFrame, ranks: str) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``ids_sha256`` over the decimal ids
-    joined by a space, and ``decoded_sha256`` over the bytes decoded from them."""
-    encoded = encode_documents(docs, ranks)
-    return encoded.select(
-        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256)
-        .alias("ids_sha256"),
-        F.sha2(decoded(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+    joined by a space, and ``decoded_sha256`` over the bytes decoded from them.
+    Null and empty texts have no ids; null and repeated values of ``doc_id`` stay as they are."""
+    model = bpe_model(read_ranks(ranks))
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        entries = read_ranks(ranks)
+        encode, decimals = bpe_encoder(model, entries), [str(i) for i in range(len(entries))]
+        for frame in frames:
+            for at in range(0, len(frame), 1000):
+                rows = frame.iloc[at:at + 1000]
+                ids = encode(rows["text"].tolist())
+                yield pd.DataFrame({
+                    "doc_id": rows["doc_id"], "n_tokens": list(map(len, ids)),
+                    "ids_sha256": [sha256(" ".join(map(decimals.__getitem__, i.tolist())).encode()).hexdigest()
+                                   for i in ids],
+                    "decoded_sha256": [sha256(decode(i, entries)).hexdigest() for i in ids]})
+
+    return id_and_text(docs).mapInPandas(
+        run, "doc_id string, n_tokens bigint, ids_sha256 string, decoded_sha256 string").withColumn(
+        "doc_id", F.col("doc_id").cast("bigint"))
 
 
 def token_digests_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,12 +118,13 @@ def pack_documents(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS
             for at in range(0, len(frame), 1000):
                 rows = frame.iloc[at:at + 1000]
                 ids = encode(rows["text"].tolist())
-                places = curve_places([np.frombuffer(i, ID_TYPE) for i in ids])
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": [i + end for i in ids],
-                                    "place": places << TIE_BITS | rows["tie"]})
+                places = (curve_places([np.frombuffer(i, ID_TYPE) for i in ids]) << TIE_BITS
+                          | rows["tie"].to_numpy())
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "ids": [i + end for i in ids], "place": places,
+                                    "range": np.searchsorted(bounds, places, side="right")})
 
     texts = id_and_text(docs).withColumn("tie", F.pmod(F.xxhash64("doc_id"), F.lit(1 << TIE_BITS)))
-    schema = "doc_id string, ids binary, place bigint"
+    schema = "doc_id string, ids binary, place bigint, range int"
     total = docs.count()
     ranges = max(1, total // range_documents)
     bounds = np.array([], np.int64)
@@ -133,9 +134,6 @@ def pack_documents(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS
         places = np.sort([0, *(row.place for row in sample.select("place").collect())])
         bounds = places[np.arange(1, ranges) * len(places) // ranges]
 
-    def deal(places: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, places, side="right").astype(np.int32))
-
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filler, at, number = SequenceFiller(size), None, 0
 
@@ -158,7 +156,6 @@ def pack_documents(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS
         yield pd.DataFrame(list(numbered(filler.finish())), columns=columns)
 
     return (texts.mapInPandas(tokenize, schema)
-            .withColumn("range", F.pandas_udf(deal, "int")("place"))
             .repartitionById(ranges, F.col("range"))
             .sortWithinPartitions("range", "place", "doc_id").mapInPandas(fill, PIECES)
             .withColumn("doc_id", F.col("doc_id").cast("bigint")))

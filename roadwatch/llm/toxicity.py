@@ -29,7 +29,7 @@ MODEL_TOKENS = 20_000
 PRIOR_SHARE = 0.01
 STANDARD_ERRORS = 2.5
 STEM_LETTERS = (4, 6)
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 200_000
 MAX_CHANCE = 0.05
 THRESHOLD = 0.5
 WORD = r"[^\W\d_]+"
@@ -61,22 +61,25 @@ def maximal_passages(hits: list[tuple[int, float]], cost: float) -> list[tuple[i
     ``hits`` are the positions and positive scores of words in order; every
     word between them costs ``cost``.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sum before it, sum after it
+    # First and last word, sum before and after, and the nearest earlier passage that starts
+    # from a lower sum: following these links passes no passage twice, so the scan is linear.
+    found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for at, score in hits:
         total -= cost * (at - last - 1)
         last, first, before = at, at, total
         total += score
+        left = len(found) - 1
         while True:
-            left = len(found) - 1
             while left >= 0 and found[left][2] >= before:
-                left -= 1
+                left = found[left][4]
             if left < 0 or found[left][3] >= total:
                 break
-            first, before = found[left][0], found[left][2]
+            first, _, before, _, earlier = found[left]
             del found[left:]
-        found.append((first, at, before, total))
-    return [(first, end, after - before) for first, end, before, after in found]
+            left = earlier
+        found.append((first, at, before, total, left))
+    return [(first, end, after - before) for first, end, before, after, _ in found]
 
 
 @dataclass

@@ -10,7 +10,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-KNOWN_WORDS = 2_000_000
+KNOWN_WORDS = 500_000  # about 110 MB in a worker
+KNOWN_BYTES = 64
+WORDS_AT_ONCE = 5000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -22,24 +24,31 @@ def word_encoder(definition: str, known_words: int = KNOWN_WORDS) -> Callable[[l
     """A function from texts to their ids, as little-endian unsigned 32-bit bytes.
 
     ``definition`` is the JSON of a tokenizer that drops white space, so the ids
-    of a text are those of its words in turn.  Each different word is
-    encoded once in a process and remembered, up to about ``known_words`` at a time.
+    of a text are those of its words in turn.  A process remembers the first
+    ``known_words`` different words, but for those over ``KNOWN_BYTES`` bytes; the others
+    are encoded for each call.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    ignores_case = tokenizer.encode("Word").ids == tokenizer.encode("word").ids
     # Spark reuses a Python worker for many tasks, so what one has learned serves
     # the next.  This module travels by value; a module of its own keeps the words.
     kept = sys.modules.setdefault("_known_words", ModuleType("_known_words"))
     known: dict[bytes, bytes] = vars(kept).setdefault(str(hash(definition)), {})
 
     def encode(texts: list[str]) -> list[bytes]:
-        split = [text.encode().split() for text in texts]
-        if len(known) > known_words:
-            known.clear()
+        split = [(text.encode().lower() if ignores_case else text.encode()).split() for text in texts]
         new = list(set().union(*split).difference(known))
-        encoded = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, ID_TYPE).tobytes()) for w, e in zip(new, encoded))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            words = new[at:at + WORDS_AT_ONCE]
+            encoded = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            known.update((w, np.array(e.ids, ID_TYPE).tobytes()) for w, e in zip(words, encoded))
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        full = len(known) > known_words
+        for word in new:
+            if full or len(word) > KNOWN_BYTES:
+                del known[word]
+        return ids
 
     return encode

@@ -70,3 +70,13 @@ def test_passages_are_the_maximal_ones():
             return maximal(a, i) + [(i, j - 1, best)] + maximal(j, b) if best > 0 else []
         hits = [(i, s) for i, s in enumerate(scores) if s > 0]
         assert tx.maximal_passages(hits, 1.0) == maximal(0, len(scores))
+
+
+def test_scattered_hits_take_linear_time():
+    # No two of these join, and each starts from a lower sum than the one before.
+    hits = [(10 * i, 1.0) for i in range(200_000)]
+    found = tx.maximal_passages(hits, 1.0)
+    assert [(a, b) for a, b, _ in found] == [(at, at) for at, _ in hits]
+    # Here each starts from a higher sum than all before, and the last one joins them all.
+    steps = [(2 * i, 1.5) for i in range(200_000)]
+    assert [p[:2] for p in tx.maximal_passages(steps, 1.0)] == [(0, 2 * 199_999)]
