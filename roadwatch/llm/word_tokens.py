@@ -1,6 +1,7 @@
 """Token ids of whole texts by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
 import sys
 from collections.abc import Callable
 from pathlib import Path
@@ -10,9 +11,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-KNOWN_WORDS = 500_000  # about 110 MB in a worker
+KNOWN_WORDS = 300_000  # about 65 MB in a worker
 KNOWN_BYTES = 64
 WORDS_AT_ONCE = 5000
+END_MARK = re.compile(rb"(?<=[A-Za-z])([.,])(?=\s)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -31,14 +33,21 @@ def word_encoder(definition: str, known_words: int = KNOWN_WORDS) -> Callable[[l
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
+    # Fewer different words are left where case and a mark at the end change nothing else.
     ignores_case = tokenizer.encode("Word").ids == tokenizer.encode("word").ids
+    parts_marks = all(tokenizer.encode(f"word{mark}").ids == tokenizer.encode(f"word {mark}").ids
+                      for mark in ".,")
     # Spark reuses a Python worker for many tasks, so what one has learned serves
     # the next.  This module travels by value; a module of its own keeps the words.
     kept = sys.modules.setdefault("_known_words", ModuleType("_known_words"))
     known: dict[bytes, bytes] = vars(kept).setdefault(str(hash(definition)), {})
 
+    def words_of(text: str) -> list[bytes]:
+        folded = text.encode().lower() if ignores_case else text.encode()
+        return (END_MARK.sub(rb" \1", folded) if parts_marks else folded).split()
+
     def encode(texts: list[str]) -> list[bytes]:
-        split = [(text.encode().lower() if ignores_case else text.encode()).split() for text in texts]
+        split = list(map(words_of, texts))
         new = list(set().union(*split).difference(known))
         for at in range(0, len(new), WORDS_AT_ONCE):
             words = new[at:at + WORDS_AT_ONCE]
