@@ -1,14 +1,15 @@
 """Tumbling-window aggregation over a stream, with a side output for late rows.
 
-Spark's watermark and state store do the windowing: a streaming aggregation in
-append mode emits each window once, when the largest event time of earlier
-batches has reached its end, and ignores rows of closed windows.  What a batch
-closes is finished as a small batch job and written under its batch id, so a
-batch that runs again after a failure replaces its own output.
+Two queries share the work.  The first takes the input as it arrives and decides once about
+every row: one whose window has ended by the largest event time of earlier batches goes to the
+side output, all others are accepted.  The second reads only accepted rows and
+lets Spark's watermark and state store do the windowing: each window is emitted
+once, when it closes.  It takes the rows in the order of acceptance, so its watermark is never
+ahead of the first query's and it drops nothing: every row is either counted or
+in the side output, also when input arrives during a run.
 
-Spark drops late rows without a trace, but these jobs must write them.  A second
-query over the same input therefore writes the rows whose window had closed by the
-same rule; all it remembers is the largest event time of each batch.
+Everything a batch writes goes under its batch id, so a batch that runs again
+after a failure replaces its own output.
 
 At end of input a marker row moves the watermark past the last open window.  The
 marker is never counted, and later input cannot open these windows again.
@@ -20,10 +21,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadwatch.functions.timewin import window_start
 
-PROGRESS_SCHEMA = "batch_id bigint, max_time bigint"
+PROGRESS_SCHEMA = "max_time bigint, part string"
+IS_MARKER = "part = 'marker'"
 
 
 def _part(batch_id: int) -> str:
@@ -36,8 +39,7 @@ class WindowedStreamJob:
     ``prepare`` filters and types the rows of the input; ``keys`` are the
     grouping keys besides the window; ``finish`` turns closed windows
     (``window_start``, keys, ``first``, ``n``, ``speed_sum``) into named
-    outputs; ``inspect``, if given, sees every raw batch of the side query with
-    its part name.  Everything lives below ``root``.
+    outputs; ``inspect``, if given, sees every raw batch with its part name.  Everything lives below ``root``.
     """
 
     def __init__(self, spark: SparkSession, root: str, window_s: int, keys: Sequence[str],
@@ -63,19 +65,52 @@ class WindowedStreamJob:
     def sink_path(self, name: str) -> str:
         return f"{self.root}/sink/{name}"
 
-    # -------------------------------------------------------- main query
-    def _with_markers(self, stream: DataFrame) -> DataFrame:
-        """``stream`` and the markers, which have nothing but a time."""
-        path = f"{self.root}/markers"
-        self.spark.createDataFrame([], "time_s bigint").write.mode("append").parquet(path)
-        markers = self.spark.readStream.schema("time_s bigint").parquet(path)
-        return stream.unionByName(markers, allowMissingColumns=True)
+    @property
+    def accepted_path(self) -> str:
+        return f"{self.root}/accepted"
+
+    # -------------------------------------------------------- accepting rows
+    def _latest_time(self, which: str) -> int | None:
+        """The largest event time noted for the parts that ``which`` selects."""
+        return (self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self.root}/progress")
+                .where(which).agg(F.max("max_time")).first()[0])
+
+    def _note_time(self, part: str, times: DataFrame, mode: str = "overwrite") -> None:
+        times.write.mode(mode).parquet(f"{self.root}/progress/part={part}")
 
-    def _windows(self, stream: DataFrame) -> DataFrame:
-        rows = self._with_markers(self.prepare(stream))
+    def accept(self, batch: DataFrame, batch_id: int) -> None:
+        """Split a batch into late rows, each with the watermark it met, and accepted ones."""
+        part = _part(batch_id)
+        if self.inspect:
+            self.inspect(batch, part)
+        # A batch notes the largest time up to itself, so only the one before it is read.
+        before = self._latest_time(f"part = '{_part(batch_id - 1)}'") if batch_id else None
+        watermark = max((t for t in (before, self._latest_time(IS_MARKER)) if t is not None),
+                        default=None)
+        ends = window_start("time_s", self.window_s) + self.window_s
+        late = F.lit(False) if watermark is None else ends <= F.lit(watermark)
+        rows = self.prepare(batch).persist()
+        try:
+            (rows.where(late).withColumn("window_start", ends - self.window_s)
+             .withColumn("watermark_s", F.lit(watermark).cast("bigint"))
+             .write.mode("overwrite").parquet(f"{self.late_path}/part={part}"))
+            rows.where(~late).write.mode("overwrite").parquet(f"{self.accepted_path}/part={part}")
+            self._note_time(part, rows.agg(F.greatest(F.max("time_s"), F.lit(before).cast("bigint"))
+                                           .alias("max_time")))
+        finally:
+            rows.unpersist()
+
+    # ------------------------------------------------------ counting windows
+    def _windows(self, schema: StructType) -> DataFrame:
+        """Closed windows of the accepted rows.
+
+        Takes all that is new in one batch: a part of an accepted batch must not move the
+        watermark before the rest of it has come.
+        """
+        rows = self.spark.readStream.schema(schema).parquet(self.accepted_path)
         event_time = F.col("event_time")
         # The filter names the event time, so it stays behind the watermark,
-        # which has to see the markers.
+        # which has to see the marker.
         counted = F.when(event_time.isNotNull(), F.col(self.order).isNotNull())
         speed_sum = F.sum(F.col("speed").cast("bigint")) if "speed" in rows.columns \
             else F.first(F.lit(None).cast("bigint"))
@@ -97,30 +132,6 @@ class WindowedStreamJob:
         finally:
             closed.unpersist()
 
-    # -------------------------------------------------------- side query
-    def _progress(self) -> DataFrame:
-        return self.spark.read.schema(PROGRESS_SCHEMA).parquet(f"{self.root}/progress")
-
-    def _watermark(self, before: int) -> int | None:
-        """The largest event time of all batches before ``before``."""
-        return self._progress().where(F.col("batch_id") < before).agg(F.max("max_time")).first()[0]
-
-    def set_aside(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the late rows of a batch, each with the watermark it met."""
-        watermark = self._watermark(batch_id)
-        start = window_start("time_s", self.window_s)
-        late = F.lit(False) if watermark is None else start + self.window_s <= F.lit(watermark)
-        rows = batch.where(F.col("time_s").isNotNull()).persist()
-        try:
-            (rows.where(F.col(self.order).isNotNull()).withColumn("window_start", start).where(late)
-             .withColumn("watermark_s", F.lit(watermark).cast("bigint"))
-             .write.mode("overwrite").parquet(f"{self.late_path}/part={_part(batch_id)}"))
-            (rows.agg(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                      F.max("time_s").alias("max_time"))
-             .write.mode("overwrite").parquet(f"{self.root}/progress/part={_part(batch_id)}"))
-        finally:
-            rows.unpersist()
-
     # --------------------------------------------------------------- results
     def output(self, name: str) -> DataFrame:
         """Everything appended to sink ``name`` so far."""
@@ -130,6 +141,18 @@ class WindowedStreamJob:
         """The side output: every late row dropped so far, with its watermark."""
         return self.spark.read.parquet(self.late_path).drop("part")
 
+    def counted_rows(self) -> DataFrame:
+        """Every row that entered a window."""
+        rows = self.spark.read.parquet(self.accepted_path).drop("part")
+        return (rows.where(F.col(self.order).isNotNull())
+                .withColumn("window_start", window_start("time_s", self.window_s)))
+
+    def late_rows_beside_counts(self) -> DataFrame:
+        """:meth:`late_rows` with ``n_counted``, the rows of the same window and keys that counted."""
+        group = ["window_start", *self.keys]
+        counts = self.counted_rows().groupBy(group).agg(F.count(F.lit(1)).alias("n_counted"))
+        return self.late_rows().join(counts, group, "left").fillna(0, ["n_counted"])
+
     # ------------------------------------------------------------------ run
     def _process(self, rows: DataFrame, handler, name: str) -> None:
         query = (rows.writeStream.foreachBatch(handler).outputMode("append")
@@ -137,22 +160,18 @@ class WindowedStreamJob:
                  .trigger(availableNow=True).start())
         query.awaitTermination()
 
-    def _advance(self, stream: DataFrame) -> None:
-        self._process(self._with_markers(self.prepare(stream)), self.set_aside, "side-checkpoint")
-        self._process(self._windows(stream), self.emit, "checkpoint")
-
     def run(self, stream: DataFrame, flush: bool = True) -> None:
         """Process everything available in ``stream``, then flush if asked."""
-        self.spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").parquet(
-            f"{self.root}/progress/part=none")
-        # With one stateful step, late rows need not wait for a step before it.
-        self.spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-        if self.inspect:
-            self._process(stream, lambda batch, batch_id: self.inspect(batch, _part(batch_id)),
-                          "inspect-checkpoint")
-        self._advance(stream)
-        if flush and (last := self._watermark(1 << 62)) is not None:
-            end = (last // self.window_s + 1) * self.window_s
-            self.spark.createDataFrame([(end,)], "time_s bigint").write.mode("append").parquet(
-                f"{self.root}/markers")
-            self._advance(stream)
+        schema = self.prepare(stream).schema
+        nothing = self.spark.createDataFrame([], schema)
+        nothing.write.mode("append").parquet(f"{self.accepted_path}/part=marker")
+        self._note_time("marker", self.spark.createDataFrame([], "max_time bigint"), "append")
+        self._process(stream, self.accept, "accept-checkpoint")
+        last = self._latest_time(f"not {IS_MARKER}") if flush else None
+        end = None if last is None else (last // self.window_s + 1) * self.window_s
+        if end is not None and end != self._latest_time(IS_MARKER):
+            marker = self.spark.createDataFrame([(end,)], "max_time bigint")
+            (nothing.unionByName(marker.withColumnRenamed("max_time", "time_s"), allowMissingColumns=True)
+             .write.mode("append").parquet(f"{self.accepted_path}/part=marker"))
+            self._note_time("marker", marker, "append")
+        self._process(self._windows(schema), self.emit, "checkpoint")

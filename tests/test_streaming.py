@@ -60,17 +60,21 @@ def test_restart_mid_batch_gives_same_output(spark, tmp_path):
     batches = [[10, 20], [3700, 30], [3800, 7300], [50, 7400], [11000]]
     land(str(tmp_path / "in"), batches[:3])
     job = jobs.exit_lane_stream_job(spark, str(tmp_path / "job"))
-    emit, calls = job.emit, []
 
-    def failing(closed, batch_id):
-        emit(closed, batch_id)
-        calls.append(batch_id)
-        if len(calls) == 2:
-            raise RuntimeError("stopped after the batch's writes, before its commit")
+    def stopping(step, at):
+        calls = []
+
+        def run(batch, batch_id):
+            step(batch, batch_id)
+            calls.append(batch_id)
+            if len(calls) == at:
+                raise RuntimeError("stopped after the batch's writes, before its commit")
+        return run
 
-    job.emit = failing
-    with pytest.raises(StreamingQueryException):
-        job.run(jobs.report_stream(spark, str(tmp_path / "in")), flush=False)
+    job.accept, job.emit = stopping(job.accept, 2), stopping(job.emit, 1)
+    for _ in range(2):  # once while accepting rows, once while emitting windows
+        with pytest.raises(StreamingQueryException):
+            job.run(jobs.report_stream(spark, str(tmp_path / "in")), flush=False)
     job.run(jobs.report_stream(spark, str(tmp_path / "in")), flush=False)
     land(str(tmp_path / "in"), batches[3:], start_seq=100)
     job.run(jobs.report_stream(spark, str(tmp_path / "in")), flush=True)
@@ -87,12 +91,39 @@ def test_input_after_a_flush_repeats_no_window(spark, tmp_path):
     job = jobs.exit_lane_stream_job(spark, str(tmp_path / "job"))
     job.run(jobs.report_stream(spark, str(tmp_path / "in")))
     assert counts(job) == [(0, 10, 1), (3600, 3700, 2)]
-    land(str(tmp_path / "in"), [[3900, 7300], [7400]], start_seq=100)
+    job.run(jobs.report_stream(spark, str(tmp_path / "in")))  # nothing new
+    land(str(tmp_path / "in"), [[3900, 7200], [7200]], start_seq=100)
     job.run(jobs.report_stream(spark, str(tmp_path / "in")))
-    assert counts(job) == [(0, 10, 1), (3600, 3700, 2), (7200, 7300, 2)]
+    assert counts(job) == [(0, 10, 1), (3600, 3700, 2), (7200, 7200, 2)]
     assert late(job) == [3900]
 
 
+def test_input_during_a_run_is_counted_or_dropped_but_not_both(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    land(folder, [[10, 3700], [3800]])
+    job = jobs.exit_lane_stream_job(spark, str(tmp_path / "job"))
+    accept, emit = job.accept, job.emit
+
+    def accept_as_more_arrives(batch, batch_id):
+        if batch_id == 0:
+            land(folder, [[20, 30]], start_seq=100)
+        accept(batch, batch_id)
+
+    def emit_as_more_arrives(closed, batch_id):
+        if batch_id == 0:
+            land(folder, [[40, 3900]], start_seq=200)
+        emit(closed, batch_id)
+
+    job.accept, job.emit = accept_as_more_arrives, emit_as_more_arrives
+    for _ in range(3):
+        job.run(jobs.report_stream(spark, folder, files_per_batch=10), flush=False)
+    job.run(jobs.report_stream(spark, folder))
+    dropped, counted = late(job), sorted(r.time_s for r in job.counted_rows().collect())
+    assert sorted(dropped + counted) == [10, 20, 30, 40, 3700, 3800, 3900]
+    assert sum(n for _, _, n in counts(job)) == len(counted)
+    assert 40 in dropped
+
+
 def test_stream_equals_batch_minus_side_output(spark, small_dir, tmp_path):
     from pyspark.sql import functions as F
     from roadwatch.sources.tables import read_position_reports
@@ -126,3 +157,11 @@ def test_upsert_restates_late_windows(spark, tmp_path):
     job.run(jobs.report_stream(spark, str(tmp_path / "in")))
     got = sorted((r.window_start, r.first_time, r.n_reports) for r in job.results().collect())
     assert got == [(0, 10, 2), (3600, 3700, 2), (7200, 7300, 1)]
+
+
+def test_late_rows_know_what_was_counted_beside_them(spark, tmp_path):
+    land(str(tmp_path / "in"), [[10, 12, 3700], [20, 25], [3800, 30]])
+    job = jobs.exit_lane_stream_job(spark, str(tmp_path / "job"))
+    job.run(jobs.report_stream(spark, str(tmp_path / "in")))
+    assert sorted((r.time_s, r.watermark_s, r.n_counted) for r in job.late_rows_beside_counts().collect()) \
+        == [(20, 3700, 2), (25, 3700, 2), (30, 3700, 2)]
