@@ -7,7 +7,12 @@
 
 By default a line with a missing or malformed needed field fails the job
 before anything is written; ``--rejects DIR`` quarantines such lines to a
-table instead.  Outputs are headerless CSV folders that replace earlier ones.
+table instead.  Outputs are headerless CSV folders that replace earlier ones;
+those without a path are skipped.
+
+With ``--stream DIR`` the job runs as a stream: it takes the files in the order in which they
+were written, emits each window once when it closes and drops late reports.  Its state
+is kept in DIR, so a stopped job goes on where it was.
 """
 
 from __future__ import annotations
@@ -16,6 +21,7 @@ import argparse
 
 from roadwatch.plans import ingest
 from roadwatch.session import build_session
+from roadwatch.streaming import jobs
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -25,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     def common(p):
         p.add_argument("--input", required=True, help="folder of raw report text files")
         p.add_argument("--rejects", help="quarantine bad lines here instead of failing")
+        p.add_argument("--stream", metavar="DIR", help="run as a stream and keep its state here")
         p.add_argument("--master", help="Spark master, e.g. local[8]")
 
     p = sub.add_parser("exit-lanes", help="hourly exit-lane report counts per highway")
@@ -51,7 +58,15 @@ def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = build_session(args.master, app_name=f"roadwatch-{args.job}")
     strict = args.rejects is None
-    if args.job == "exit-lanes":
+    if args.stream and args.job == "exit-lanes":
+        jobs.stream_exit_lanes(spark, args.input, args.stream, args.output, args.rejects)
+    elif args.stream and args.job == "speeding":
+        jobs.stream_speeding(spark, args.input, args.stream, args.output, args.speed, args.time,
+                             args.start_segment, args.end_segment, args.rejects)
+    elif args.stream:
+        jobs.stream_segment_speeds(spark, args.input, args.stream, args.output1, args.output2,
+                                   args.segment, args.rejects)
+    elif args.job == "exit-lanes":
         ingest.run_exit_lane_job(spark, args.input, args.output, strict, args.rejects)
     elif args.job == "speeding":
         ingest.run_speeding_job(spark, args.input, args.output, args.speed, args.time,

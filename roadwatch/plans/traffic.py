@@ -119,6 +119,14 @@ def segment_fastest(reports: DataFrame, segment: int = DEFAULT_SEGMENT,
     return fastest(means).select("window_start", "vid", "xway", "avg_speed")
 
 
+def segment_fastest_ties(reports: DataFrame, segment: int = DEFAULT_SEGMENT,
+                         window_s: int = HOUR) -> DataFrame:
+    """Every vehicle that shares the highest mean of its highway and window."""
+    top = F.max("avg_speed").over(Window.partitionBy("window_start", "xway"))
+    return (segment_avg_speeds(reports, segment, window_s).withColumn("top", top)
+            .where(F.col("avg_speed") == F.col("top")).select("window_start", "xway", "vid", "avg_speed"))
+
+
 def segment_speed_outputs(means: DataFrame, outputs=("avg", "fastest")) -> DataFrame:
     """Both segment results from one table of vehicle means, tagged by ``output``.
 
@@ -249,6 +257,10 @@ def segment_fastest_job(spark: SparkSession, folder: str, output: str | None = N
                      output, "segment-fastest")
 
 
+def segment_fastest_ties_job(spark: SparkSession, folder: str) -> DataFrame:
+    return segment_fastest_ties(read_position_reports(spark, folder))
+
+
 def segment_speeds_two_outputs_job(spark: SparkSession, folder: str,
                                    output: str | None = None) -> DataFrame:
     """Both segment results, also written as CSV to ``output``/avg and /fastest."""

@@ -7,6 +7,8 @@ rows to the side output and flushes at end of input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from roadwatch.functions.speed import truncated_mean
 from roadwatch.operators.windowed import fastest, list_vehicles
 from roadwatch.plans import traffic
 from roadwatch.sources import report_lines as rl
-from roadwatch.sources.text_files import lines_of_files
+from roadwatch.sources.sinks import write_csv
+from roadwatch.sources.text_files import line_stream, lines_of_files
 from roadwatch.streaming.windowed import WindowedStreamJob
 
 HOUR = 3600
@@ -131,3 +134,65 @@ def exit_lane_line_stream_job(spark: SparkSession, root: str, rejects_path: str,
 
     return WindowedStreamJob(spark, root, window_s, ["xway"], prepare, _exit_lane_finish(lane),
                              order="line_key", inspect=quarantine)
+
+
+# ------------------------------------------------ from the command line
+
+def reading_lines(job: WindowedStreamJob, needed: Sequence[int], rejects_path: str | None) -> WindowedStreamJob:
+    """Let a job on typed reports take raw lines (``src_file``, ``line``).
+
+    Lines with a bad ``needed`` field go to ``rejects_path``; without one they fail the job.  The
+    first report of a window is its earliest.
+    """
+    typed = job.prepare
+
+    def prepare(lines: DataFrame) -> DataFrame:
+        good = rl.parse_lines(lines, needed).where(F.col("reason").isNull())
+        return typed(good.withColumn(job.order, F.col("time_s")))
+
+    def set_bad_aside(lines: DataFrame, part: str) -> None:
+        bad = (rl.parse_lines(lines, needed).where(F.col("reason").isNotNull())
+               .select("src_file", "line", "reason"))
+        if rejects_path:
+            bad.write.mode("overwrite").parquet(f"{rejects_path}/part={part}")
+        elif row := bad.first():
+            raise rl.MalformedLineError(None, row["src_file"], row["line"], row["reason"], bad.count())
+
+    job.prepare, job.inspect = prepare, set_bad_aside
+    return job
+
+
+def run_to_csv(job: WindowedStreamJob, lines: DataFrame,
+               outputs: dict[str, tuple[Sequence[str], str | None]]) -> None:
+    """Run ``job`` to the end of its input and write ``outputs`` (columns and path by name)
+    as headerless CSV that replaces earlier output; those without a path are skipped."""
+    job.run(lines)
+    for name, (columns, path) in outputs.items():
+        if path:
+            write_csv(job.output(name), columns, path)
+
+
+def stream_exit_lanes(spark: SparkSession, folder: str, root: str, output: str | None,
+                      rejects_path: str | None = None) -> None:
+    """Hourly exit-lane counts of the text files in ``folder``; state and progress go below ``root``."""
+    job = exit_lane_stream_job(spark, root, order="earliest")
+    run_to_csv(reading_lines(job, rl.EXIT_LANE_FIELDS, rejects_path), line_stream(spark, folder),
+               {"counts": (traffic.EXIT_LANE_CSV_COLUMNS, output)})
+
+
+def stream_speeding(spark: SparkSession, folder: str, root: str, output: str | None, limit: int,
+                    window_s: int, start_seg: int, end_seg: int, rejects_path: str | None = None) -> None:
+    """Speeding vehicles per highway and window, as :func:`stream_exit_lanes`."""
+    job = speeding_stream_job(spark, root, limit, window_s, start_seg, end_seg, order="earliest")
+    run_to_csv(reading_lines(job, rl.SPEEDING_FIELDS, rejects_path), line_stream(spark, folder),
+               {"speeders": (traffic.SPEEDING_CSV_COLUMNS, output)})
+
+
+def stream_segment_speeds(spark: SparkSession, folder: str, root: str, avg_output: str | None,
+                          fastest_output: str | None, segment: int, rejects_path: str | None = None) -> None:
+    """Hourly means in a segment and the fastest vehicle, as :func:`stream_exit_lanes`."""
+    wanted = {"avg": (traffic.SEGMENT_CSV_COLUMNS, avg_output),
+              "fastest": (traffic.SEGMENT_CSV_COLUMNS, fastest_output)}
+    job = segment_stream_job(spark, root, segment, [name for name, (_, path) in wanted.items() if path],
+                             order="earliest")
+    run_to_csv(reading_lines(job, rl.SEGMENT_FIELDS, rejects_path), line_stream(spark, folder), wanted)
