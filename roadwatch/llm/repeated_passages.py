@@ -30,7 +30,7 @@ from roadwatch.llm.common import read_table, sorted_groups, text_key
 
 WINDOW_WORDS = 35
 MINIMISER_WORDS = 5
-BUCKET_RUNS = 5000
+BUCKET_WINDOWS = 75_000  # about 30 MB in a worker
 RANGES_AT_ONCE = 10_000
 
 
@@ -95,7 +95,7 @@ def _range(runs: dict[str, np.ndarray], run: int, start: int, stop: int) -> tupl
 
 
 def repeated_ranges(texts: DataFrame, window: int = WINDOW_WORDS, gram: int = MINIMISER_WORDS,
-                    bucket_runs: int = BUCKET_RUNS) -> DataFrame:
+                    bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
     """``(text_key, first, stop)``: word ranges covered by repeated windows.
 
     ``texts`` holds distinct texts: ``text_key``, ``text``, ``copies``.
@@ -113,27 +113,29 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW_WORDS, gram: int = MI
     runs = texts.mapInPandas(
         find, "text_key string, first int, stop int, minimiser bigint, places int, copies bigint")
     shared = (runs.groupBy("minimiser")
-              .agg(F.sum(F.col("copies") * F.col("places")).alias("n"), F.count("*").alias("runs"))
-              .where("n > 1").select("minimiser", (F.col("runs") > bucket_runs).alias("spread")))
+              .agg(F.sum(F.col("copies") * F.col("places")).alias("n"), F.sum(F.col("stop") - F.col("first") - (window - 1)).alias("windows"))
+              .where("n > 1").select("minimiser", (F.col("windows") > bucket_windows).alias("spread")))
     wanted = (runs.join(shared, "minimiser").groupBy("text_key")
               .agg(F.collect_list(F.struct("first", "stop", "minimiser", "spread")).alias("runs")))
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns, rows = ["text_key", "copies", "first", "minimiser", "spread", "words"], []
         for frame in frames:
-            rows = []
             for key, text, copies, own in zip(frame["text_key"], frame["text"],
                                               frame["copies"], frame["runs"]):
                 words = text.encode().split()
                 for run in own:
                     first, stop = run["first"], run["stop"]
                     # A run of a very common minimiser goes out window by window.
-                    for a, b in ([(i, i + window) for i in range(first, stop - window + 1)]
+                    for a, b in (((i, i + window) for i in range(first, stop - window + 1))
                                  if run["spread"] else [(first, stop)]):
                         packed = b" ".join(words[a:b])
                         rows.append((key, copies, a, run["minimiser"], run["spread"],
                                      xxhash.xxh3_128_digest(packed) if run["spread"] else packed))
-            yield pd.DataFrame(rows, columns=["text_key", "copies", "first", "minimiser",
-                                              "spread", "words"])
+                        if len(rows) >= RANGES_AT_ONCE:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, columns = [], ["text_key", "first", "stop"]
@@ -157,7 +159,7 @@ def repeated_ranges(texts: DataFrame, window: int = WINDOW_WORDS, gram: int = MI
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = MINIMISER_WORDS,
-                    bucket_runs: int = BUCKET_RUNS) -> DataFrame:
+                    bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
     """Per distinct text of ``docs``: ``text_key``, ``n_words``, ``n_removed``
     and ``kept``, its words outside repeated windows joined by one space.
 
@@ -166,7 +168,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = MIN
     """
     texts = (docs.select(text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
              .groupBy("text_key").agg(F.first("text").alias("text"), F.count("*").alias("copies")))
-    ranges = (repeated_ranges(texts, window, gram, bucket_runs).groupBy("text_key")
+    ranges = (repeated_ranges(texts, window, gram, bucket_windows).groupBy("text_key")
               .agg(F.collect_list("first").alias("firsts"), F.collect_list("stop").alias("stops")))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

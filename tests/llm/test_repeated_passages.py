@@ -31,12 +31,12 @@ def slow_removal(texts, window):
         yield len(words), len(gone), b" ".join(w for i, w in enumerate(words) if i not in gone)
 
 
-@pytest.mark.parametrize("bucket_runs", [1, 5000])
-def test_matches_counting_every_window(spark, bucket_runs):
+@pytest.mark.parametrize("bucket_windows", [1, 5000])
+def test_matches_counting_every_window(spark, bucket_windows):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], SCHEMA)
     got = (docs.select("doc_id", rp.text_key().alias("text_key"))
-           .join(rp.without_repeats(docs, bucket_runs=bucket_runs), "text_key").collect())
+           .join(rp.without_repeats(docs, bucket_windows=bucket_windows), "text_key").collect())
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept.encode()) for r in got} == \
         dict(enumerate(slow_removal(texts, rp.WINDOW_WORDS)))
     assert len(got) == len(texts)
