@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch import schema
+from roadwatch.operators.filters import eastbound_between, lane_is, segment_is
 from roadwatch.plans import traffic
 from roadwatch.session import work_path
 from roadwatch.sources import report_lines as rl
@@ -89,15 +91,15 @@ def duplicate_line_audit(lines: DataFrame) -> DataFrame:
 # ----------------------------------------------- traffic jobs on raw lines
 
 def _parse(lines: DataFrame, needed: Sequence[int], strict: bool,
-           keep: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+           keep: Sequence[str]) -> DataFrame:
     if strict:
-        return rl.parse_strict(lines, needed, keep), None
-    return rl.parse_quarantine(lines, needed, keep)
+        return rl.parse_strict(lines, needed, keep)
+    return rl.parse_quarantine(lines, needed, keep)[0]
 
 
 def exit_lane_counts_from_lines(lines: DataFrame, strict: bool = False,
                                 order: str = "line_id") -> DataFrame:
-    reports, _ = _parse(lines, rl.EXIT_LANE_FIELDS, strict, keep=(order,))
+    reports = _parse(lines, rl.EXIT_LANE_FIELDS, strict, keep=(order,))
     return traffic.exit_lane_counts(reports, order=order)
 
 
@@ -107,19 +109,41 @@ def speeding_vehicles_from_lines(lines: DataFrame, strict: bool = False,
                                  start_seg: int = traffic.DEFAULT_START,
                                  end_seg: int = traffic.DEFAULT_END,
                                  order: str = "line_id") -> DataFrame:
-    reports, _ = _parse(lines, rl.SPEEDING_FIELDS, strict, keep=(order,))
+    reports = _parse(lines, rl.SPEEDING_FIELDS, strict, keep=(order,))
     return traffic.speeding_vehicles(reports, limit, window_s, start_seg, end_seg, order=order)
 
 
 def segment_speeds_from_lines(lines: DataFrame, strict: bool = False,
                               segment: int = traffic.DEFAULT_SEGMENT,
                               outputs=("avg", "fastest"), order: str = "line_id") -> DataFrame:
-    reports, _ = _parse(lines, rl.SEGMENT_FIELDS, strict, keep=(order,))
+    reports = _parse(lines, rl.SEGMENT_FIELDS, strict, keep=(order,))
     return traffic.segment_speeds_two_outputs(reports, segment, outputs, order=order)
 
 
 # ------------------------------------------- command-line style job runners
 
+def _accepted(lines: DataFrame, needed: Sequence[int], wanted: Column, strict: bool = False,
+              rejects_path: str | None = None) -> DataFrame:
+    """Typed reports of the good lines that meet ``wanted``.
+
+    A strict job fails here on any bad line.  Otherwise bad lines go to ``rejects_path``.  The lines are
+    parsed once: a table below the shared folder keeps the wanted reports, and the text of bad lines only.
+    """
+    if strict:
+        return rl.parse_strict(lines, needed).where(wanted)
+    if rejects_path is None:
+        return rl.parse_quarantine(lines, needed)[0].where(wanted)
+    bad = F.col("reason").isNotNull()
+    names = [schema.REPORT_FIELDS[i] for i in sorted(set(needed))]
+    path = work_path(lines.sparkSession, "parsed-lines")
+    write_table(rl.parse_lines(lines, needed).where(bad | wanted)
+                .select("line_id", *names, "reason",
+                        *[F.when(bad, F.col(c)).alias(c) for c in ("src_file", "line")]), path)
+    parsed = lines.sparkSession.read.parquet(path)
+    write_table(rl.rejected_lines(parsed), rejects_path)
+    return rl.good_reports(parsed, needed)
+
+
 def _file_lines(spark: SparkSession, input_path: str) -> DataFrame:
     """Lines of a folder of raw files, ordered by ``(src_file, line_no)``."""
     lines = scan_text_folder(spark, input_path)
@@ -130,9 +154,7 @@ def run_exit_lane_job(spark: SparkSession, input_path: str, output_path: str | N
                       strict: bool = True, rejects_path: str | None = None) -> None:
     """Exit-lane counts of a folder of raw report files, as headerless CSV."""
     lines = _file_lines(spark, input_path)
-    reports, rejects = _parse(lines, rl.EXIT_LANE_FIELDS, strict, keep=("line_id",))
-    if rejects is not None and rejects_path is not None:
-        write_table(rejects, rejects_path)
+    reports = _accepted(lines, rl.EXIT_LANE_FIELDS, lane_is(), strict, rejects_path)
     write_csv(traffic.exit_lane_counts(reports, order="line_id"),
               traffic.EXIT_LANE_CSV_COLUMNS, output_path)
 
@@ -142,9 +164,7 @@ def run_speeding_job(spark: SparkSession, input_path: str, output_path: str | No
                      strict: bool = True, rejects_path: str | None = None) -> None:
     """Speeders per highway and window of a folder of raw report files."""
     lines = _file_lines(spark, input_path)
-    reports, rejects = _parse(lines, rl.SPEEDING_FIELDS, strict, keep=("line_id",))
-    if rejects is not None and rejects_path is not None:
-        write_table(rejects, rejects_path)
+    reports = _accepted(lines, rl.SPEEDING_FIELDS, eastbound_between(start_seg, end_seg), strict, rejects_path)
     write_csv(traffic.speeding_vehicles(reports, limit, window_s, start_seg, end_seg,
                                         order="line_id"),
               traffic.SPEEDING_CSV_COLUMNS, output_path)
@@ -156,22 +176,13 @@ def run_segment_job(spark: SparkSession, input_path: str, avg_path: str | None,
     """Vehicle means in one segment and the fastest vehicle per highway and
     hour, from one read of a folder of raw report files."""
     lines = _file_lines(spark, input_path)
-    reports, rejects = _parse(lines, rl.SEGMENT_FIELDS, strict, keep=("line_id",))
-    if rejects is not None and rejects_path is not None:
-        write_table(rejects, rejects_path)
+    reports = _accepted(lines, rl.SEGMENT_FIELDS, segment_is(segment), strict, rejects_path)
     means = traffic.segment_vehicle_means(reports, segment, order="line_id")
     traffic.write_segment_outputs(means, avg_path, fastest_path)
 
 
 # --------------------------------------------------------------------- jobs
 
-def _quarantined(lines: DataFrame, needed: Sequence[int], path: str) -> DataFrame:
-    """The good reports of ``lines``; the others go to ``path``/rejects."""
-    reports, rejects = rl.parse_quarantine(lines, needed, keep=("line_id",))
-    write_table(rejects, f"{path}/rejects")
-    return reports
-
-
 def parse_reports_strict_job(spark: SparkSession, folder: str) -> DataFrame:
     return parse_reports_strict(read_report_lines(spark, folder))
 
@@ -200,50 +211,69 @@ def duplicate_line_audit_job(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_line_audit(read_report_lines(spark, folder))
 
 
-def exit_lane_counts_from_lines_strict_job(spark: SparkSession, folder: str) -> DataFrame:
-    return exit_lane_counts_from_lines(read_report_lines(spark, folder), strict=True)
+def _exit_lane_lines(spark: SparkSession, folder: str, output: str | None, strict: bool) -> DataFrame:
+    path = output or work_path(spark, "exit-lane-lines")
+    reports = _accepted(read_report_lines(spark, folder), rl.EXIT_LANE_FIELDS, lane_is(), strict,
+                        f"{path}/rejects")
+    return delivered(traffic.exit_lane_counts(reports, order="line_id"), traffic.EXIT_LANE_CSV_COLUMNS,
+                     f"{path}/csv", "exit-lane-lines")
+
+
+def exit_lane_counts_from_lines_strict_job(spark: SparkSession, folder: str,
+                                           output: str | None = None) -> DataFrame:
+    """The job over raw lines, with its CSV below ``output``; a bad line fails it with nothing written."""
+    return _exit_lane_lines(spark, folder, output, strict=True)
 
 
 def exit_lane_counts_from_lines_job(spark: SparkSession, folder: str,
                                     output: str | None = None) -> DataFrame:
     """The job over raw lines, with its CSV and the rejected lines below ``output``."""
-    path = output or work_path(spark, "exit-lane-lines")
-    reports = _quarantined(read_report_lines(spark, folder), rl.EXIT_LANE_FIELDS, path)
-    return delivered(traffic.exit_lane_counts(reports, order="line_id"), traffic.EXIT_LANE_CSV_COLUMNS,
-                     f"{path}/csv", "exit-lane-lines")
+    return _exit_lane_lines(spark, folder, output, strict=False)
 
 
-def speeding_vehicles_from_lines_strict_job(spark: SparkSession, folder: str) -> DataFrame:
-    return speeding_vehicles_from_lines(read_report_lines(spark, folder), strict=True)
+def _speeding_lines(spark: SparkSession, folder: str, output: str | None, strict: bool) -> DataFrame:
+    path = output or work_path(spark, "speeding-lines")
+    reports = _accepted(read_report_lines(spark, folder), rl.SPEEDING_FIELDS, eastbound_between(
+        traffic.DEFAULT_START, traffic.DEFAULT_END), strict, f"{path}/rejects")
+    return delivered(traffic.speeding_vehicles(reports, order="line_id"), traffic.SPEEDING_CSV_COLUMNS,
+                     f"{path}/csv", "speeding-lines")
+
+
+def speeding_vehicles_from_lines_strict_job(spark: SparkSession, folder: str,
+                                            output: str | None = None) -> DataFrame:
+    """The job over raw lines, with its CSV below ``output``; a bad line fails it with nothing written."""
+    return _speeding_lines(spark, folder, output, strict=True)
 
 
 def speeding_vehicles_from_lines_job(spark: SparkSession, folder: str,
                                      output: str | None = None) -> DataFrame:
     """The job over raw lines, with its CSV and the rejected lines below ``output``."""
-    path = output or work_path(spark, "speeding-lines")
-    reports = _quarantined(read_report_lines(spark, folder), rl.SPEEDING_FIELDS, path)
-    return delivered(traffic.speeding_vehicles(reports, order="line_id"), traffic.SPEEDING_CSV_COLUMNS,
-                     f"{path}/csv", "speeding-lines")
+    return _speeding_lines(spark, folder, output, strict=False)
+
+
+def _segment_lines(spark: SparkSession, folder: str, output: str | None, strict: bool) -> DataFrame:
+    path = output or work_path(spark, "segment-lines")
+    reports = _accepted(read_report_lines(spark, folder), rl.SEGMENT_FIELDS,
+                        segment_is(traffic.DEFAULT_SEGMENT), strict, f"{path}/rejects")
+    return traffic.deliver_segment_outputs(traffic.segment_vehicle_means(reports, order="line_id"), path)
 
 
-def segment_speeds_from_lines_strict_job(spark: SparkSession, folder: str) -> DataFrame:
-    return segment_speeds_from_lines(read_report_lines(spark, folder), strict=True)
+def segment_speeds_from_lines_strict_job(spark: SparkSession, folder: str,
+                                         output: str | None = None) -> DataFrame:
+    """The job over raw lines, with both CSVs below ``output``; a bad line fails it with nothing written."""
+    return _segment_lines(spark, folder, output, strict=True)
 
 
 def segment_speeds_from_lines_job(spark: SparkSession, folder: str,
                                   output: str | None = None) -> DataFrame:
     """The job over raw lines, with both CSVs and the rejected lines below ``output``."""
-    path = output or work_path(spark, "segment-lines")
-    reports = _quarantined(read_report_lines(spark, folder), rl.SEGMENT_FIELDS, path)
-    return traffic.deliver_segment_outputs(
-        traffic.segment_vehicle_means(reports, order="line_id"), path)
+    return _segment_lines(spark, folder, output, strict=False)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)
 
 def parsed_lines_sql(needed: Sequence[int] = rl.ALL_FIELDS) -> str:
     """DuckDB query giving each report line its typed needed fields and reason."""
-    from roadwatch import schema
     from roadwatch.functions.fields import digit_translation
 
     src, dst = digit_translation()

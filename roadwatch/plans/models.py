@@ -3,7 +3,7 @@
 * segment speed forecast: trained on the first five hours only, it predicts
   each segment's mean speed in the last hour and keeps the fitted model;
 * exit intent: the probability that a vehicle's next report is in the exit
-  lane, from its current and previous report;
+  lane, from its current and previous report, and how well it ranks unseen reports;
 * speed anomaly scores: how far a report's speed lies from the usual speed of
   its highway, segment, direction and hour of day;
 * speed profile clusters: k-means over vehicles' speed profiles along the
@@ -15,6 +15,8 @@ scoring run distributed in MLlib.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -25,8 +27,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.timewin import int_div
+from roadwatch.operators.ranking import ranking_quality
+from roadwatch.plans.traffic import dedup_reports
 from roadwatch.schema import EXIT_LANE
 from roadwatch.session import cut_lineage, work_path
+from roadwatch.sources.sinks import write_table
 from roadwatch.sources.tables import read_position_reports
 
 HOUR = 3600
@@ -118,11 +123,11 @@ def load_speed_forecast(path: str) -> PipelineModel:
 
 # ------------------------------------------------------------ exit intent
 
-def exit_intent_examples(reports: DataFrame) -> DataFrame:
-    """Per tagged report: features of it and of the vehicle's previous report on
-    the highway, ``next_time``, and whether the next report is in the exit lane
+def exit_intent_examples(reports: DataFrame, track_by: Sequence[str] = ("vid", "xway")) -> DataFrame:
+    """Per tagged report: features of it and of the previous report with the same
+    ``track_by`` columns, ``next_time``, and whether the next report is in the exit lane
     (``label``, null where there is none yet)."""
-    track = Window.partitionBy("vid", "xway").orderBy("time_s", "seq")
+    track = Window.partitionBy(*track_by).orderBy("time_s", "seq")
     tagged = reports.where(F.col("vid") != SHARED_VID)
     return (tagged
             .withColumn("next_lane", F.lead("lane").over(track))
@@ -162,7 +167,10 @@ def exit_intent_classifier(reports: DataFrame, model_path: str | None = None) ->
     included, with ``p_exit``, the probability that its next report is in the exit
     lane, and ``label``, whether it was (null where none followed).
     """
-    examples = exit_intent_examples(reports)
+    return _scored_exit_intent(exit_intent_examples(reports), model_path)
+
+
+def _scored_exit_intent(examples: DataFrame, model_path: str | None = None) -> DataFrame:
     train = examples.where(F.col("next_time") < TRAIN_END_S)
     test = examples.where(F.col("time_s") >= TRAIN_END_S)
     model = Pipeline(stages=[
@@ -172,10 +180,33 @@ def exit_intent_classifier(reports: DataFrame, model_path: str | None = None) ->
     if model_path is not None:
         model.write().overwrite().save(model_path)
     return (model.transform(test)
-            .select("seq", "vid", "xway", "time_s", "lane", "label",
+            .select("seq", "vid", "xway", "time_s", "lane", "speed", "label",
                     vector_to_array("probability")[1].alias("p_exit")))
 
 
+def exit_intent_evaluation(reports: DataFrame) -> DataFrame:
+    """How well the classifier ranks the reports of the last hour, per highway.
+
+    Resent copies (their ``pos`` may differ) are left out, and a vehicle is followed across highways.  ``auc`` is the
+    chance that a report followed by one in the exit lane scores higher than another report
+    (ties count half), ``baseline_auc`` the same with speed as the score; both are null where one
+    kind is missing.  Reports that nothing follows are not evaluated.
+    """
+    examples = exit_intent_examples(dedup_reports(reports.drop("pos")), track_by=("vid",))
+    path = work_path(reports.sparkSession, "exit-intent-examples")
+    write_table(examples.where(F.col("label").isNotNull()), path)
+    scored = _scored_exit_intent(reports.sparkSession.read.parquet(path)).select(
+        "xway", (F.col("label") == 1).alias("exits"), "p_exit", F.col("speed").cast("double").alias("speed"))
+    path = work_path(reports.sparkSession, "exit-intent-scores")
+    write_table(scored, path)
+    scored = reports.sparkSession.read.parquet(path)
+    model = ranking_quality(scored, "xway", "p_exit", "exits")
+    speed = ranking_quality(scored, "xway", "speed", "exits")
+    return (model.alias("m").join(speed.alias("s"), F.col("m.xway").eqNullSafe(F.col("s.xway")))
+            .select("m.xway", F.col("m.n_rows").alias("n_scored"), F.col("m.n_positive").alias("n_exits"),
+                    "m.auc", F.col("s.auc").alias("baseline_auc")))
+
+
 # -------------------------------------------------------- anomaly scores
 
 def speed_anomaly_scores(reports: DataFrame) -> DataFrame:
@@ -242,6 +273,10 @@ def exit_intent_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
                                   work_path(spark, "exit-intent-model"))
 
 
+def exit_intent_evaluation_job(spark: SparkSession, folder: str) -> DataFrame:
+    return exit_intent_evaluation(read_position_reports(spark, folder))
+
+
 def speed_anomaly_scores_job(spark: SparkSession, folder: str) -> DataFrame:
     return speed_anomaly_scores(read_position_reports(spark, folder))
 

@@ -121,7 +121,8 @@ def exit_lane_line_stream_job(spark: SparkSession, root: str, rejects_path: str,
                               lane: int = schema.EXIT_LANE,
                               window_s: int = HOUR) -> WindowedStreamJob:
     """Exit-lane counts over raw lines: each batch's bad lines go to
-    ``rejects_path`` (keyed by batch, so retries add no copies)."""
+    ``rejects_path`` (keyed by batch, so retries add no copies), where ``line_id`` is the
+    file and number of the line."""
     def prepare(lines: DataFrame) -> DataFrame:
         parsed = rl.parse_lines(lines, rl.EXIT_LANE_FIELDS)
         return (parsed.where(F.col("reason").isNull() & (F.col("lane") == lane))
@@ -129,7 +130,7 @@ def exit_lane_line_stream_job(spark: SparkSession, root: str, rejects_path: str,
 
     def quarantine(lines: DataFrame, part: str) -> None:
         (rl.parse_lines(lines, rl.EXIT_LANE_FIELDS).where(F.col("reason").isNotNull())
-         .select("src_file", "line_no", "line", "reason")
+         .select(F.col("line_key").alias("line_id"), "src_file", "line_no", "line", "reason")
          .write.mode("overwrite").parquet(f"{rejects_path}/part={part}"))
 
     return WindowedStreamJob(spark, root, window_s, ["xway"], prepare, _exit_lane_finish(lane),

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadwatch.plans import audits, ingest, store, traffic
+from roadwatch.sources.report_lines import EXIT_LANE_FIELDS, MalformedLineError, parse_quarantine
 from roadwatch.sources.tables import read_position_reports
 
 
@@ -56,3 +57,27 @@ def test_store_files_follow_the_data_not_the_tasks(spark, small_dir, tmp_path):
     files = sum(f.endswith(".parquet") for _, _, names in os.walk(tmp_path / "store") for f in names)
     partitions = reports.select("xway", F.floor(F.col("time_s") / 3600)).distinct().count()
     assert files <= 2 * partitions
+
+
+@pytest.mark.parametrize("job, columns, outputs", [
+    (ingest.exit_lane_counts_from_lines_strict_job, traffic.EXIT_LANE_CSV_COLUMNS, ["csv"]),
+    (ingest.speeding_vehicles_from_lines_strict_job, traffic.SPEEDING_CSV_COLUMNS, ["csv"]),
+    (ingest.segment_speeds_from_lines_strict_job, traffic.SEGMENT_CSV_COLUMNS, ["avg", "fastest"])])
+def test_strict_line_jobs_write_csv_or_nothing(spark, small_dir, tmp_path, job, columns, outputs):
+    table = spark.read.parquet(f"{small_dir}/report_lines.parquet")
+    good = ingest.parse_reports_quarantine(table).select("line_id")
+    table.join(good, "line_id").write.parquet(str(tmp_path / "good" / "report_lines.parquet"))
+    rows = job(spark, str(tmp_path / "good"), str(tmp_path / "out")).collect()
+    written = [line for name in outputs for line in lines(spark, tmp_path / "out" / name)]
+    assert rows and sorted(written) == sorted(",".join(str(r[c]) for c in columns) for r in rows)
+    with pytest.raises(MalformedLineError):
+        job(spark, small_dir, str(tmp_path / "none"))
+    assert not (tmp_path / "none").exists()
+
+
+def test_rejects_are_the_same_lines_for_jobs_that_parse_once(spark, small_dir, tmp_path):
+    table = ingest.read_report_lines(spark, small_dir)
+    ingest.exit_lane_counts_from_lines_job(spark, small_dir, str(tmp_path / "out"))
+    _, rejects = parse_quarantine(table, EXIT_LANE_FIELDS)
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "out" / "rejects")).collect())) \
+        == sorted(map(tuple, rejects.collect()))
