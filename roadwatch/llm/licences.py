@@ -36,46 +36,75 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files, to deal in the Software without restriction.",
     ],
-    "GPL": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation.",
-        "Distributed under the GNU GPL v2 or later.",
-        "Licensed under the GNU General Public License.",
-    ],
     "BSD": [
         "Released under the BSD 3-Clause License.",
         "Licensed under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met.",
     ],
-    "CC-BY": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "MPL": [
+        "Licensed under the Mozilla Public License 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+        "copy of the MPL was not distributed with this file, You can obtain one at "
+        "http://mozilla.org/MPL/2.0/.",
     ],
-    "CC-BY-SA": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License.",
+    "EPL": [
+        "Licensed under the Eclipse Public License 2.0.",
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
     ],
-    "CC-BY-NC": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 License.",
+    "CC0": [
+        "Licensed under CC0 1.0.",
+        "Dedicated to the public domain under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or "
+        "neighboring rights to this work.",
     ],
     "Proprietary": [
         "All rights reserved.",
         "No part of this publication may be reproduced or distributed without prior permission.",
     ],
 }
+GNU = {"GPL": "General Public License", "LGPL": "Lesser General Public License",
+       "AGPL": "Affero General Public License"}
+for family, name in GNU.items():
+    NOTICES[family] = [
+        f"This work is licensed under the GNU {name}, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        f"of the GNU {name} as published by the Free Software Foundation.",
+        f"Distributed under the GNU {family} v2 or later.",
+        f"Licensed under the GNU {name}.",
+    ]
+CREATIVE_COMMONS = {
+    "CC-BY": "Attribution", "CC-BY-SA": "Attribution-ShareAlike", "CC-BY-ND": "Attribution-NoDerivatives",
+    "CC-BY-NC": "Attribution-NonCommercial", "CC-BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+for family, name in CREATIVE_COMMONS.items():
+    NOTICES[family] = [
+        f"Licensed under {family.replace('-', ' ', 1)}.",
+        f"Licensed under {family.replace('-', ' ', 1)} 4.0.",
+        f"Licensed under a Creative Commons {name} 4.0.",
+        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+    ]
+# Names that are a notice when a line holds nothing else, but not within a sentence.
+NAMES = {"Apache-2.0": ["Apache License, Version 2.0"], "MIT": ["The MIT License"],
+         "BSD": ["BSD 3-Clause License"], "MPL": ["Mozilla Public License 2.0"],
+         "EPL": ["Eclipse Public License 2.0"], "CC0": ["CC0 1.0", "CC0 1.0 Universal"],
+         **{family: [f"GNU {name}", *(f"GNU {name}, version {v}" for v in ("2", "2.1", "3"))]
+            for family, name in GNU.items()},
+         **{family: [f"{family.replace('-', ' ', 1)} 4.0", f"Creative Commons {name} 4.0"]
+            for family, name in CREATIVE_COMMONS.items()}}
 # Complete texts, in the folder beside this file.
 FULL_TEXTS = {"Apache-2.0": ["Apache-2.0.txt"], "MIT": ["MIT.txt"],
               "GPL": ["GPL-2.txt", "GPL-3.txt"], "BSD": ["BSD.txt"]}
 UNKNOWN = "unknown"
 ORDINARY_DOCUMENTS = 2000
+ORDINARY_CHARACTERS = 1000
 MIN_SHARED = 0.8
 FALSE_ALARMS = 0.001
 LONG = 32
 WORD = re.compile(r"\w+")
-TELLING = re.compile(r"licen[cs]e|rights reserved|permission|redistribution|\bgpl\b|\bcc by\b")
+TELLING = re.compile(r"licen[cs]e|rights reserved|permission|redistribution|\b[al]?gpl\b|\bcc by\b|\bcc0\b"
+                     r"|waived all copyright")
 
 
 def full_paragraphs(family: str) -> list[str]:
@@ -98,19 +127,37 @@ class LicenceModel:
     def __init__(self, ordinary: list[str]):
         """Learn from the notices, parts of them, and ``ordinary`` paragraphs."""
         self.families = [UNKNOWN, *NOTICES]
-        texts = [own + full_paragraphs(family) for family, own in NOTICES.items()]
-        examples = [(i + 1, ngrams(" ".join(words[:n]))) for i, own in enumerate(texts)
-                    for notice in own for words in [notice.split()]
-                    for n in sorted({len(words), max(3, len(words) * 3 // 4)})]
+        texts = [own + NAMES.get(family, []) + full_paragraphs(family) for family, own in NOTICES.items()]
+        # Learn from notices, names, complete texts and starts of paragraphs; a start that families share tells nothing.
+        meant: dict[str, set[int]] = {}
+        for i, own in enumerate(texts):
+            for words in map(str.split, own):
+                for n in {len(words), len(words) * 3 // 4 if len(words) > 7 else len(words)}:
+                    meant.setdefault(" ".join(words[:n]), set()).add(i + 1)
+        examples = [(min(who), ngrams(text)) for text, who in meant.items() if len(who) == 1]
         self.notices = [set(), *({g for notice in own for g in ngrams(notice)} for own in texts)]
         self.whole = [[], *([set(ngrams(notice)) for notice in own] for own in NOTICES.values())]
         self.column = {g: i for i, g in enumerate(sorted(set().union(*self.notices)))}
-        # Paragraphs of licence texts can stand among the ordinary ones; long ones show it.
-        known = [(p, sum(g in self.column for g in p)) for p in map(ngrams, ordinary)]
-        plain = [p for p, n in known if n and (len(p) < LONG // 2 or n < MIN_SHARED * len(p))]
+        plain = [p for p in map(ngrams, ordinary) if self._is_plain(p)]
         examples += [(0, p) for p in plain[::2]]
         # Single words of the notices are no licence by themselves.
         examples += [(0, [g]) for g in self.column if " " not in g]
+        self._train(examples)
+        alarms = [1 - self.probabilities(p)[0] for p in plain[1::2]]
+        self.bound = max(0.5, float(np.quantile(alarms, 1 - FALSE_ALARMS)) if alarms else 0.5)
+
+    def _is_plain(self, grams: list[str]) -> bool:
+        """Whether an ordinary paragraph can serve as one: it shares words with
+        notices, but neither is a notice nor holds one."""
+        known = sum(g in self.column for g in grams)
+        if not known or (len(grams) >= LONG // 2 and known >= MIN_SHARED * len(grams)):
+            return False
+        own = set(grams)
+        return not (TELLING.search(" ".join(grams[:len(grams) // 2 + 1])) and any(
+            len(notice & own) >= MIN_SHARED * len(notice) for family in self.whole for notice in family))
+
+    def _train(self, examples: list[tuple[int, list[str]]]) -> None:
+        """Fit the weights by gradient descent over sparse rows."""
         # N-grams that stand in the same examples get the same weight, so they share a column.
         columns = [self._columns(grams) for _, grams in examples]
         places: list[list[int]] = [[] for _ in self.column]
@@ -119,23 +166,29 @@ class LicenceModel:
                 places[column].append(row)
         numbers: dict[tuple[int, ...], int] = {}
         group = np.array([numbers.setdefault(tuple(rows), len(numbers)) for rows in places])
-        root = np.sqrt(np.bincount(group)).astype(np.float32)
-        x = np.zeros((len(examples), len(root) + 1), np.float32)
-        for row, own in zip(x, columns):
-            row[group[own]] = self._scale(own) * root[group[own]]
-            row[-1] = 1
-        y = np.eye(len(self.families), dtype=np.float32)[[label for label, _ in examples]]
+        root = np.sqrt(np.bincount(group))
+        # Each row ends with the constant column, so none is empty.
+        rows = [np.append(np.unique(group[own]), len(root)) for own in columns]
+        scale = np.repeat([self._scale(own) for own in columns], [len(row) for row in rows])
+        start = np.cumsum([0] + [len(row) for row in rows[:-1]])
+        column = np.concatenate(rows)
+        value = np.where(column < len(root), scale * np.append(root, 1)[column], 1)[:, None]
+        by_column = np.argsort(column, kind="stable")
+        used, first = np.unique(column[by_column], return_index=True)
+        row_of = np.repeat(np.arange(len(rows)), [len(row) for row in rows])[by_column]
+        value_of = value[by_column]
+        y = np.eye(len(self.families))[[label for label, _ in examples]]
         weight = 1 / y.sum(axis=0)[y.argmax(axis=1), None]
-        self.weights = np.zeros((x.shape[1], y.shape[1]), np.float32)
-        step = np.zeros_like(self.weights)
+        weights = np.zeros((len(root) + 1, y.shape[1]))
+        step = np.zeros_like(weights)
         for _ in range(400):
-            scores = np.exp(x @ self.weights)
+            scores = np.exp(np.add.reduceat(value * weights[column], start))
             error = weight * (y - scores / scores.sum(axis=1, keepdims=True))
-            step = 0.9 * step + 0.1 * (x.T @ error - 1e-3 * self.weights)
-            self.weights += step
-        self.weights = np.vstack([(self.weights[:-1] / root[:, None])[group], self.weights[-1:]])
-        alarms = [1 - self.probabilities(p)[0] for p in plain[1::2]]
-        self.bound = max(0.5, float(np.quantile(alarms, 1 - FALSE_ALARMS)) if alarms else 0.5)
+            slope = -1e-3 * weights
+            slope[used] += np.add.reduceat(value_of * error[row_of], first)
+            step = 0.9 * step + 0.1 * slope
+            weights += step
+        self.weights = np.vstack([(weights[:-1] / root[:, None])[group], weights[-1:]]).astype(np.float32)
 
     def _columns(self, grams: list[str]) -> list[int]:
         return sorted({self.column[g] for g in grams if g in self.column})
@@ -169,6 +222,35 @@ class LicenceModel:
                 return self.families[found[0]], found[1], shared
         return None
 
+    def find(self, text: str) -> Iterator[tuple[int, tuple[str, float, float], str]]:
+        """Number, finding and text of each notice among the lines of ``text``.
+
+        Neighbouring lines that are one licence paragraph together, wrapped, count as
+        one notice with the number of the first.
+        """
+        lines = text.split("\n")
+        start = 0
+        for end in range(len(lines) + 1):
+            if end < len(lines) and lines[end].strip():
+                continue
+            block = lines[start:end]
+            joined = " ".join(block)
+            if len(block) > 1 and self._is_known(block) and (found := self.identify(joined)) \
+                    and found[2] >= MIN_SHARED:
+                yield start, found, joined
+            else:
+                yield from ((start + i, found, line) for i, line in enumerate(block)
+                            if (found := self.identify(line)))
+            start = end + 1
+
+    def _is_known(self, block: list[str]) -> bool:
+        """Whether most words of every line stand in notices."""
+        for line in block:
+            words = WORD.findall(line.lower())
+            if sum(word in self.column for word in words) < MIN_SHARED / 2 * len(words):
+                return False
+        return True
+
     def _classify(self, grams: list[str]) -> tuple[int, float, float] | None:
         """Number of the likeliest family, its probability and shared n-grams."""
         p = self.probabilities(grams)
@@ -194,23 +276,25 @@ def licence_notices(docs: DataFrame, ordinary_documents: int = ORDINARY_DOCUMENT
     ``paragraph`` (its number from 0), ``family``, ``probability``, ``shared``
     and ``text``.
 
-    Paragraphs are lines.  The classifier sees a sample of about
-    ``ordinary_documents`` documents as ordinary text; all documents are
-    scanned.  Null and empty texts have no notices; repeated rows are reported
-    each, with ``doc_id`` as it is.
+    Paragraphs are lines, or the wrapped lines of one licence paragraph.  The classifier
+    sees lines of about ``ordinary_documents`` documents as ordinary text: at most ten a
+    document on average and ``ORDINARY_CHARACTERS`` of each, chosen by hash, so that the
+    model does not depend on how the table is split.  All documents are scanned whole, very long
+    texts too.  Null and empty texts have no notices; repeated rows are reported each, with
+    ``doc_id`` as it is; other columns are ignored.
     """
     share = min(1.0, ordinary_documents / max(1, docs.count()))
-    lines = (docs.select("text").sample(share, 7)
-             .select(F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line"))
-             .where(~F.col("line").rlike("(?i)licen[cs]e|copyright|rights reserved|permission"))
-             .select(F.substring("line", 1, 1000)).limit(10 * ordinary_documents).collect())
+    lines = (docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+             .select(F.explode(F.split("text", "\n")).alias("line"))
+             .select(F.substring("line", 1, ORDINARY_CHARACTERS).alias("line")).distinct()
+             .orderBy(F.xxhash64("line"), "line").limit(10 * ordinary_documents).collect())
     model = LicenceModel([line for line, in lines])
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [(doc_id, i, *found, line)
+            rows = [(doc_id, i, *found, notice)
                     for doc_id, text in zip(frame["doc_id"], frame["text"])
-                    for i, line in enumerate(text.split("\n")) if (found := model.identify(line))]
+                    for i, found, notice in model.find(text)]
             yield pd.DataFrame(rows, columns=["doc_id", "paragraph", "family", "probability",
                                               "shared", "text"])
 

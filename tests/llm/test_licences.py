@@ -1,6 +1,9 @@
 import random
+import textwrap
 
-from roadwatch.llm.licences import FULL_TEXTS, full_paragraphs, licence_notices
+import pytest
+
+from roadwatch.llm.licences import FULL_TEXTS, LicenceModel, full_paragraphs, licence_notices
 
 
 def test_finds_notices_and_nothing_else(spark):
@@ -44,3 +47,43 @@ def test_finds_full_texts_and_notices_beside_names_years_and_links(spark):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     assert licence_notices(none).collect() == []
+
+
+@pytest.fixture(scope="module")
+def model():
+    rng = random.Random(6)  # ordinary text made up for the test
+    words = "the of a to and is in on under this work public version software general river stone".split()
+    return LicenceModel([" ".join(rng.choices(words, k=14)) for _ in range(600)]
+                        + ["The council gave permission to build under the old licence of the city."] * 4)
+
+
+@pytest.mark.parametrize("name, family", [
+    ("GNU Affero General Public License, version 3", "AGPL"),
+    ("GNU Lesser General Public License, version 2.1", "LGPL"),
+    ("GNU General Public License, version 2", "GPL"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "CC-BY-NC-SA"),
+    ("Creative Commons Attribution-NoDerivatives 4.0", "CC-BY-ND"),
+    ("Creative Commons Attribution 4.0", "CC-BY"),
+    ("CC BY-NC-SA 4.0", "CC-BY-NC-SA"), ("CC BY-NC-ND 4.0", "CC-BY-NC-ND"), ("CC BY-NC 4.0", "CC-BY-NC"),
+    ("Mozilla Public License 2.0", "MPL"), ("Eclipse Public License 2.0", "EPL"), ("CC0 1.0", "CC0")])
+def test_names_the_right_licence(model, name, family):
+    article = "" if name.startswith("CC") else "a " if name.startswith("Creative") else "the "
+    for notice in (name, f"Licensed under {article}{name}.", f"This work is licensed under {article}{name}.",
+                   f"(c) 2021 Jo Doe, licensed under {article}{name}, see https://example.org/x"):
+        found = model.identify(notice)
+        assert found and found[0] == family, (notice, found)
+
+
+def test_ordinary_lines_about_licences_are_no_notices(model):
+    for line in ("He lost his driving licence on the way home from the river.",
+                 "The council gave permission to build a house on the old road.",
+                 "We compare the GNU General Public License with other texts in chapter two."):
+        assert model.identify(line) is None
+
+
+@pytest.mark.parametrize("family", FULL_TEXTS)
+def test_wrapped_paragraphs_are_found_whole(model, family):
+    paragraphs = [p for p in full_paragraphs(family) if len(p.split()) >= 20]
+    text = "The river is old.\n\n" + "\n\n".join(textwrap.fill(p, 72) for p in paragraphs)
+    found = list(model.find(text))
+    assert [(f[0], " ".join(notice.split())) for _, f, notice in found] == [(family, p) for p in paragraphs]
