@@ -123,7 +123,8 @@ def near_links(fingerprints: DataFrame, max_bits: int = MAX_BITS,
              .select("f", F.xxhash64("pos", F.col("col").bitwiseAND(F.col("f"))).alias("key")))
     shared = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / bucket_rows).cast("int")
-    met = (filed.join(shared, "key")
+    # Spark reckons the filed rows as few as the fingerprints, and would broadcast them.
+    met = (filed.join(shared.hint("merge"), "key")
            .select("f", "key", parts.alias("parts"),
                    F.pmod(F.xxhash64("f"), parts).cast("int").alias("part"))
            .select("f", "key", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))

@@ -80,6 +80,14 @@ def test_links_in_small_parts_join_the_same_fingerprints(spark):
         assert {tuple(r) for r in connected_components(links).collect()} == expected
 
 
+def test_filed_fingerprints_are_never_broadcast(spark, capsys):
+    links = simhash.near_links(spark.range(1000).select(F.xxhash64("id")))
+    links.collect()
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(200).select((F.col("id") + 1).alias("x"), F.col("id").alias("y"))
     odd = spark.createDataFrame([(500, 500), (None, 3), (900, 901), (901, 900)], "x long, y long")
