@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators.ordering import prior_max
+from roadwatch.operators.spreading import spread
 from roadwatch.operators.windowed import with_window
 from roadwatch.plans.traffic import HOUR, dedup_reports
 from roadwatch.schema import EXIT_LANE
@@ -25,7 +26,7 @@ REPORT_VALUE_COLUMNS = ("time_s", "vid", "speed", "xway", "lane", "dir", "seg",
 
 def duplicate_report_audit(reports: DataFrame) -> DataFrame:
     """Reports delivered more than once (equal in every column but ``seq``)."""
-    return (reports.groupBy(*REPORT_VALUE_COLUMNS)
+    return (spread(reports, *REPORT_VALUE_COLUMNS).groupBy(*REPORT_VALUE_COLUMNS)
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                  F.count(F.lit(1)).alias("n_copies"))
             .where(F.col("n_copies") >= 2)
@@ -34,7 +35,7 @@ def duplicate_report_audit(reports: DataFrame) -> DataFrame:
 
 def dedup_position_reports(reports: DataFrame) -> DataFrame:
     """The reports with resent copies removed, keeping each first delivery."""
-    return dedup_reports(reports).select("seq", *REPORT_VALUE_COLUMNS)
+    return dedup_reports(spread(reports, *REPORT_VALUE_COLUMNS)).select("seq", *REPORT_VALUE_COLUMNS)
 
 
 def write_dedup_position_reports(reports: DataFrame, path: str) -> None:
