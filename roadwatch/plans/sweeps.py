@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.speed import first_delivered, truncated_mean_agg
 from roadwatch.functions.timewin import window_start
+from roadwatch.operators.spreading import spread
 from roadwatch.operators.windowed import fastest, list_vehicles
 from roadwatch.schema import EASTBOUND
 from roadwatch.sources.tables import read_position_reports, read_run_settings
@@ -49,9 +50,9 @@ def speeding_vehicles_sweep(reports: DataFrame, settings: DataFrame) -> DataFram
     segs = F.when(F.col("start_seg") <= F.col("end_seg"),
                   F.sequence("start_seg", "end_seg")).otherwise(F.array().cast("array<int>"))
     per_seg = chosen.select("setting_id", "window_s", "speed_limit", F.explode(segs).alias("seg"))
-    rows = (reports.where(F.col("dir") == EASTBOUND)
-            .select("seq", "time_s", "vid", "speed", "xway", "seg")
-            .join(bounded_broadcast(per_seg), "seg"))
+    eastbound = reports.where(F.col("dir") == EASTBOUND).select("seq", "time_s", "vid", "speed", "xway", "seg")
+    # Dealt out before each report is paired with its settings, which makes several rows of one.
+    rows = spread(eastbound, "xway", "vid").join(bounded_broadcast(per_seg), "seg")
     stage_one = (rows.withColumn("window_start", window_start("time_s", F.col("window_s")))
                  .groupBy("setting_id", "speed_limit", "window_start", "xway", "vid")
                  .agg(first_delivered("time_s").alias("first_time"),

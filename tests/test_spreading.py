@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators.spreading import spread
 from roadwatch.plans.audits import dedup_position_reports, duplicate_report_audit
-from roadwatch.sources.tables import read_position_reports
+from roadwatch.plans.sweeps import speeding_vehicles_sweep
+from roadwatch.sources.tables import read_position_reports, read_run_settings
 
 DEALT = "REPARTITION_BY_NUM"
 
@@ -25,3 +26,8 @@ def test_resent_copies_are_found_without_another_shuffle(spark, small_dir):
     plan = plan_of(duplicate_report_audit(read_position_reports(spark, small_dir)))
     assert DEALT in plan and plan.count("Exchange") == 1
     assert DEALT in plan_of(dedup_position_reports(read_position_reports(spark, small_dir)))
+
+
+def test_sweep_deals_reports_before_pairing_them_with_settings(spark, small_dir):
+    plan = plan_of(speeding_vehicles_sweep(read_position_reports(spark, small_dir), read_run_settings(spark, small_dir)))
+    assert plan.index("Join") < plan.index(DEALT)
