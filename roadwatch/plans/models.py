@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions.timewin import int_div
 from roadwatch.operators.ranking import ranking_quality
+from roadwatch.operators.spreading import spread
 from roadwatch.plans.traffic import dedup_reports
 from roadwatch.schema import EXIT_LANE
 from roadwatch.session import cut_lineage, work_path
@@ -192,13 +194,16 @@ def exit_intent_evaluation(reports: DataFrame) -> DataFrame:
     (ties count half), ``baseline_auc`` the same with speed as the score; both are null where one
     kind is missing.  Reports that nothing follows are not evaluated.
     """
-    examples = exit_intent_examples(dedup_reports(reports.drop("pos")), track_by=("vid",))
-    path = work_path(reports.sparkSession, "exit-intent-examples")
-    write_table(examples.where(F.col("label").isNotNull()), path)
-    scored = _scored_exit_intent(reports.sparkSession.read.parquet(path)).select(
-        "xway", (F.col("label") == 1).alias("exits"), "p_exit", F.col("speed").cast("double").alias("speed"))
+    tagged = spread(reports.where(F.col("vid") != SHARED_VID).drop("pos"), "vid")
+    examples = exit_intent_examples(dedup_reports(tagged), track_by=("vid",))
+    # Kept on disk in the parts they were dealt to; files would be read in larger ones.
+    examples = examples.where(F.col("label").isNotNull()).persist(StorageLevel.DISK_ONLY)
     path = work_path(reports.sparkSession, "exit-intent-scores")
-    write_table(scored, path)
+    try:
+        write_table(_scored_exit_intent(examples).select(
+            "xway", (F.col("label") == 1).alias("exits"), "p_exit", F.col("speed").cast("double").alias("speed")), path)
+    finally:
+        examples.unpersist()
     scored = reports.sparkSession.read.parquet(path)
     model = ranking_quality(scored, "xway", "p_exit", "exits")
     speed = ranking_quality(scored, "xway", "speed", "exits")
