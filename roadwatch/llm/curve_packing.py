@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.common import id_and_text, read_table
-from roadwatch.llm.word_tokens import ID_TYPE, tokenizer_file, word_encoder
+from roadwatch.llm.word_tokens import ID_TYPE, TEXTS_AT_ONCE, tokenizer_file, word_encoder
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -115,8 +115,8 @@ def pack_documents(docs: DataFrame, definition: str, size: int = SEQUENCE_TOKENS
     def tokenize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = word_encoder(definition), np.array([end_id], ID_TYPE).tobytes()
         for frame in frames:
-            for at in range(0, len(frame), 1000):
-                rows = frame.iloc[at:at + 1000]
+            for at in range(0, len(frame), TEXTS_AT_ONCE):
+                rows = frame.iloc[at:at + TEXTS_AT_ONCE]
                 ids = encode(rows["text"].tolist())
                 places = (curve_places([np.frombuffer(i, ID_TYPE) for i in ids]) << TIE_BITS
                           | rows["tie"].to_numpy())

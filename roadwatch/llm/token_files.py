@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.common import id_and_text, read_table
-from roadwatch.llm.word_tokens import ID_TYPE, tokenizer_file, word_encoder
+from roadwatch.llm.word_tokens import ID_TYPE, TEXTS_AT_ONCE, tokenizer_file, word_encoder
 from roadwatch.session import work_path
 
 ROW_TOKENS = 4096
@@ -106,8 +106,8 @@ def pack_matrices(docs: DataFrame, definition: str, size: int = ROW_TOKENS,
         encode, end = word_encoder(definition), np.array([end_id], ID_TYPE).tobytes()
         pieces, held = [], 0
         for frame in frames:
-            for at in range(0, len(frame), 1000):
-                rows = frame.iloc[at:at + 1000]
+            for at in range(0, len(frame), TEXTS_AT_ONCE):
+                rows = frame.iloc[at:at + TEXTS_AT_ONCE]
                 ids_of_rows = [np.frombuffer(i + end, ID_TYPE) for i in encode(rows["text"].tolist())]
                 for doc_id, ids in zip(rows["doc_id"], ids_of_rows):
                     pieces += [(doc_id, s, ids[s:s + size]) for s in range(0, len(ids), size)]

@@ -1,4 +1,5 @@
 import hashlib
+import sys
 import zlib
 from collections import defaultdict
 from itertools import product
@@ -9,7 +10,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from roadwatch.llm import byte_bpe, curve_packing, token_files
-from roadwatch.llm.word_tokens import tokenizer_file
+from roadwatch.llm.word_tokens import ID_TYPE, tokenizer_file, word_encoder
 
 WORDS = tokenizer_file("word_bpe_49k.json").read_text()
 RANKS = tokenizer_file("byte_bpe_50k.tiktoken").read_text()
@@ -135,3 +136,13 @@ def test_empty_table(odd_docs):
     assert curve_packing.packed_pieces(none, WORDS).collect() == []
     assert token_files.pack_matrices(none, WORDS).collect() == []
     assert byte_bpe.token_digests(none, RANKS).collect() == []
+
+
+def test_words_are_learned_once_whatever_marks_follow():
+    texts = ["Zurblquax### zurblquax!! ZURBLQUAX.\x0bzurblquax?!", "É. it's!! it'!! e\u0301?! 3. A., x$%\u0301 <|endoftext|>.", ""]
+    tokenizer = Tokenizer.from_str(WORDS)
+    tokenizer.encode_special_tokens = True
+    found = [np.frombuffer(ids, ID_TYPE).tolist() for ids in word_encoder(WORDS)(texts)]
+    assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    known = vars(sys.modules["_known_words"])[str(hash(WORDS))]
+    assert [word for word in map(str, known) if "zurblquax" in word] == ["zurblquax"]
