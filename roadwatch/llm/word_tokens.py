@@ -74,7 +74,7 @@ def word_encoder(definition: str, known_words: int = KNOWN_WORDS) -> Callable[[l
                 del known[word]
         return ids
 
-    def encode(texts: list[str]) -> list[bytes]:
+    def ids_of_texts(texts: list[str]) -> list[bytes]:
         column = pa.array(texts, pa.large_string())
         split = pc.ascii_split_whitespace(pc.ascii_lower(column) if ignores_case else column)
         words = split.values.dictionary_encode()
@@ -83,4 +83,9 @@ def word_encoder(definition: str, known_words: int = KNOWN_WORDS) -> Callable[[l
         data = memoryview(ids.buffers()[2] or b"")
         return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
 
+    def encode(texts: list[str]) -> list[bytes]:
+        ids = ids_of_texts(texts)
+        pa.default_memory_pool().release_unused()  # a reused worker would hold it through later tasks
+        return ids
+
     return encode

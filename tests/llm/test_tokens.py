@@ -1,10 +1,13 @@
 import hashlib
+import os
 import sys
 import zlib
 from collections import defaultdict
 from itertools import product
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -146,3 +149,15 @@ def test_words_are_learned_once_whatever_marks_follow():
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     known = vars(sys.modules["_known_words"])[str(hash(WORDS))]
     assert [word for word in map(str, known) if "zurblquax" in word] == ["zurblquax"]
+
+
+def test_encoding_keeps_no_unused_memory():
+    """What encoding took beside the known words is free for the tasks that follow."""
+    def resident() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    pool, encode = pa.default_memory_pool(), word_encoder(WORDS)
+    encode([" ".join(f"word{i % 50}" for i in range(2000))] * 2000)
+    held = resident()
+    pool.release_unused()
+    assert held - resident() < 20_000_000
