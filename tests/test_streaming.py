@@ -56,6 +56,15 @@ def test_exit_lane_stream_cases(spark, tmp_path, batches, flush, expected, expec
     assert late(job) == expected_late
 
 
+def test_open_windows_are_kept_on_disk(spark, tmp_path):
+    land(str(tmp_path / "in"), [[10, 3700]])
+    before = dict(spark.conf.getAll)
+    job = jobs.exit_lane_stream_job(spark, str(tmp_path / "job"))
+    job.run(jobs.report_stream(spark, str(tmp_path / "in")))
+    assert "RocksDB" in (tmp_path / "job" / "checkpoint" / "offsets" / "0").read_text()
+    assert dict(spark.conf.getAll) == before
+
+
 def test_restart_mid_batch_gives_same_output(spark, tmp_path):
     batches = [[10, 20], [3700, 30], [3800, 7300], [50, 7400], [11000]]
     land(str(tmp_path / "in"), batches[:3])
