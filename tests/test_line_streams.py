@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from roadwatch.cli import main
 from roadwatch.sources.text_files import scan_text_folder
+from roadwatch.streaming import jobs
+from roadwatch.streaming.incremental import IncrementalLineLoader
 
 
 def write_file(folder, name, lines, age):
@@ -56,3 +58,26 @@ def test_a_bad_line_fails_a_job_without_a_place_for_it(feed, tmp_path):
 
 def test_file_names_are_plain(spark, feed):
     assert {r.src_file for r in scan_text_folder(spark, str(feed)).collect()} == {"gw 1/a#1.csv", "b+2.csv"}
+
+
+@pytest.fixture
+def large_files(spark, tmp_path):
+    """Two made-up files, each read in many parts; every seventh line is bad."""
+    lines = ["" if i % 7 == 0 else f"{i},1,50,0,4,0,47,{'9' * (i % 5)}" for i in range(300)]
+    for k in range(2):
+        write_file(tmp_path / "large", f"{k}.csv", lines, 100 - k)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    yield str(tmp_path / "large"), lines
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_several_tasks_load_a_file(spark, large_files, tmp_path):
+    folder, lines = large_files
+    loader = IncrementalLineLoader(spark, str(tmp_path / "job"))
+    loader.run(jobs.raw_file_stream(spark, folder))
+    assert len(list((tmp_path / "job/reports/part=b000000000000").glob("part-*"))) > 1
+    assert sorted((r.src_file, r.line_no, r.time_s) for r in loader.reports().collect()) \
+        == [(f"{k}.csv", i + 1, i) for k in range(2) for i, line in enumerate(lines) if line]
+    assert sorted((r.src_file, r.line_no) for r in loader.rejects().collect()) \
+        == [(f"{k}.csv", i + 1) for k in range(2) for i, line in enumerate(lines) if not line]
