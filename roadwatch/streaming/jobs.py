@@ -121,17 +121,17 @@ def exit_lane_line_stream_job(spark: SparkSession, root: str, rejects_path: str,
         return (rl.parse_lines(number_lines(lines), rl.EXIT_LANE_FIELDS)
                 .withColumn("line_key", F.struct("src_file", "line_no")))
 
-    def prepare(lines: DataFrame) -> DataFrame:
-        return (parse(lines).where(F.col("reason").isNull() & (F.col("lane") == lane))
+    def prepare(parsed: DataFrame) -> DataFrame:
+        return (parsed.where(F.col("reason").isNull() & (F.col("lane") == lane))
                 .select("line_key", "time_s", "xway"))
 
-    def quarantine(lines: DataFrame, part: str) -> None:
-        (parse(lines).where(F.col("reason").isNotNull())
+    def quarantine(parsed: DataFrame, part: str) -> None:
+        (parsed.where(F.col("reason").isNotNull())
          .select(F.col("line_key").alias("line_id"), "src_file", "line_no", "line", "reason")
          .write.mode("overwrite").parquet(f"{rejects_path}/part={part}"))
 
     return WindowedStreamJob(spark, root, window_s, ["xway"], prepare, _exit_lane_finish(lane),
-                             order="line_key", inspect=quarantine)
+                             order="line_key", inspect=quarantine, parse=parse)
 
 
 # ------------------------------------------------ from the command line

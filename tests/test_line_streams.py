@@ -81,3 +81,13 @@ def test_several_tasks_load_a_file(spark, large_files, tmp_path):
         == [(f"{k}.csv", i + 1, i) for k in range(2) for i, line in enumerate(lines) if line]
     assert sorted((r.src_file, r.line_no) for r in loader.rejects().collect()) \
         == [(f"{k}.csv", i + 1) for k in range(2) for i, line in enumerate(lines) if not line]
+
+
+def test_several_tasks_count_the_lines_of_a_file(spark, large_files, tmp_path):
+    folder, lines = large_files
+    job = jobs.exit_lane_line_stream_job(spark, str(tmp_path / "job"), str(tmp_path / "bad"))
+    job.run(jobs.raw_file_stream(spark, folder, files_per_batch=2))
+    assert len(list((tmp_path / "job/accepted/part=b000000000000").glob("part-*"))) > 2
+    assert [tuple(r) for r in job.output("counts").collect()] == [(0, 1, 0, 4, 2 * sum(map(bool, lines)))]
+    assert sorted(tuple(r.line_id) for r in spark.read.parquet(str(tmp_path / "bad")).collect()) \
+        == [(f"{k}.csv", i + 1) for k in range(2) for i, line in enumerate(lines) if not line]
